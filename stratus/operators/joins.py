@@ -1,0 +1,19 @@
+"""Join helpers that keep broadcasts behind a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a dimension is shipped whole to every executor.  Location rows are a few
+# dozen bytes, so this stays far below executor memory; larger sides fall back to a shuffle join,
+# where adaptive execution can still pick a broadcast from the measured shuffle size.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count runs one small job over the (already filtered, deduplicated) dimension.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
