@@ -47,7 +47,7 @@ def location_validation(cities: DataFrame) -> DataFrame:
         F.when(lat.isNull() | lon.isNull(), "missing_coordinate")
         .when(not_finite(lat) | not_finite(lon), "not_finite")
         .when(~lat.between(-90.0, 90.0) | ~lon.between(-180.0, 180.0), "out_of_range")
-        .when(F.col("Name").isNull() | (F.trim(F.col("Name"), " \t\n\r\f\u000b") == ""), "blank_name")
+        .when(F.col("Name").isNull() | (F.trim(F.col("Name"), F.lit(" \t\n\r\f\u000b")) == ""), "blank_name")
     )
     # Grouping treats nulls as equal and NaN as equal to NaN, as the duplicate rule asks.
     copies = F.count(F.lit(1)).over(Window.partitionBy("Name", "Latitude", "Longitude"))

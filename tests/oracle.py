@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -24,26 +25,37 @@ def duck(tables_dir: str, sql: str):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 9) + 0.0
-    if hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if hasattr(v, "__fields__"):
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def rows_of(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
+def _key(row):
+    return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float) else (2, repr(v))
+                 for v in row)
+
+
+def _close(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_matches(df, tables_dir: str, sql: str):
     cols, expected = duck(tables_dir, sql)
     assert df.columns == cols, (df.columns, cols)
-    got = rows_of(df)
-    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=repr)
+    got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
     assert len(got) == len(want), (len(got), len(want))
-    mism = [(a, b) for a, b in zip(got, want) if a != b]
-    assert not mism, mism[:5]
+    mism = [(a, b) for a, b in zip(got, want) if not _close(a, b)]
+    assert not mism, mism[:3]
