@@ -3,6 +3,9 @@ that facts are matched to."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,3 +101,26 @@ def ambiguous_location_points(cities: DataFrame) -> DataFrame:
         )
         .filter(F.col("locations") >= 2)
     )
+
+
+@F.pandas_udf("string")
+def normalised_name(names: pd.Series) -> pd.Series:
+    """Unicode NFC, outer white space trimmed, inner runs of white space as one space, lower case."""
+    return names.map(lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).split()).lower())
+
+
+def location_name_conflicts(cities: DataFrame) -> DataFrame:
+    """Names that, ignoring case, spacing and Unicode composition, stand for two or more map points.
+
+    ``spellings`` counts the raw names grouped under a normalised name, ``points`` the distinct
+    four-decimal points they sit at.
+    """
+    rows = cities.filter(F.col("Name").isNotNull() & geo.valid_coordinates("Latitude", "Longitude"))
+    return (
+        rows.select(normalised_name("Name").alias("norm_name"), "Name",
+                    F.struct(geo.point_coordinate("Latitude").alias("lat"),
+                             geo.point_coordinate("Longitude").alias("lon")).alias("point"))
+        .groupBy("norm_name")
+        .agg(F.count_distinct("Name").alias("spellings"), F.count_distinct("point").alias("points"))
+        .filter(F.col("points") >= 2)
+    )
