@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.functions import geo
 
@@ -103,7 +104,7 @@ def ambiguous_location_points(cities: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalised_name(names: pd.Series) -> pd.Series:
     """Unicode NFC, outer white space trimmed, inner runs of white space as one space, lower case."""
     return names.map(lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).split()).lower())
