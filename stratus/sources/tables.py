@@ -12,9 +12,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read a stored table as a file stream, files in name order, ``files_per_trigger`` at a time."""
+    """Read a stored table as a file stream, files in name order, ``files_per_trigger`` at a time.
+
+    A table stored as a folder of files streams that folder; a table stored as one file streams
+    just that file.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = read_table(spark, tables_dir, name).schema
+    if _is_folder(spark, path):
+        return read_stream_folder(spark, path, schema, files_per_trigger)
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)

@@ -5,6 +5,9 @@ date, or a hash bucket of the city id) and its batch id, so a replayed batch ove
 earlier files.  Then the result is recomputed for exactly the buckets the batch touched, from
 everything stored so far, and those buckets of the result are replaced.  No streaming state
 expires, so late rows of any age count, and the final result equals a full recompute.
+
+Each ``run_*`` job processes what has arrived and stops.  Called again with the same workspace
+it resumes from its checkpoints and takes only the files that arrived since.
 """
 
 from __future__ import annotations
@@ -79,19 +82,19 @@ class IncrementalIngest(Job):
         return self.facts.read().select(*self.feed.fact_columns())
 
 
-def _ingest(spark, tables_dir, feed: Feed) -> DataFrame:
-    ws = Workspace.create(spark, f"incremental_{feed.name}_ingest")
+def _ingest(spark, tables_dir, feed: Feed, ws: Workspace | None = None) -> DataFrame:
+    ws = ws or Workspace.create(spark, f"incremental_{feed.name}_ingest")
     job = IncrementalIngest(spark, ws, feed)
     job.run(read_stream(spark, tables_dir, f"{feed.name}_responses"), job.handle, "responses")
     return job.output()
 
 
-def run_incremental_current_ingest(spark, tables_dir):
-    return _ingest(spark, tables_dir, CURRENT)
+def run_incremental_current_ingest(spark, tables_dir, ws: Workspace | None = None):
+    return _ingest(spark, tables_dir, CURRENT, ws)
 
 
-def run_incremental_forecast_ingest(spark, tables_dir):
-    return _ingest(spark, tables_dir, FORECAST)
+def run_incremental_forecast_ingest(spark, tables_dir, ws: Workspace | None = None):
+    return _ingest(spark, tables_dir, FORECAST, ws)
 
 
 # --- reports --------------------------------------------------------------------------------------
@@ -137,16 +140,16 @@ class IncrementalReports(Job):
         return BatchStore(self.spark, self.daily.path, "date").exists()
 
 
-def run_incremental_forecast_daily(spark, tables_dir):
-    ws = Workspace.create(spark, "incremental_forecast_daily")
+def run_incremental_forecast_daily(spark, tables_dir, ws: Workspace | None = None):
+    ws = ws or Workspace.create(spark, "incremental_forecast_daily")
     job = IncrementalReports(spark, ws, read_table(spark, tables_dir, "target_cities"))
     job.run(read_stream(spark, tables_dir, "forecast_weather"),
             lambda b, i: job.on_forecast(b, i, compare=False), "forecast")
     return job.daily.read().select(*reports.DAILY_COLUMNS)
 
 
-def run_incremental_forecast_vs_current(spark, tables_dir):
-    ws = Workspace.create(spark, "incremental_forecast_vs_current")
+def run_incremental_forecast_vs_current(spark, tables_dir, ws: Workspace | None = None):
+    ws = ws or Workspace.create(spark, "incremental_forecast_vs_current")
     job = IncrementalReports(spark, ws, read_table(spark, tables_dir, "target_cities"))
     job.run(read_stream(spark, tables_dir, "forecast_weather"), job.on_forecast, "forecast")
     job.run(read_stream(spark, tables_dir, "current_weather"), job.on_current, "current")
@@ -190,8 +193,8 @@ def _daily_observed(spark, ws):
         lambda: F.col("date"))
 
 
-def run_streaming_daily_observed(spark, tables_dir):
-    ws = Workspace.create(spark, "streaming_daily_observed")
+def run_streaming_daily_observed(spark, tables_dir, ws: Workspace | None = None):
+    ws = ws or Workspace.create(spark, "streaming_daily_observed")
     job = _daily_observed(spark, ws)
     job.run(read_stream(spark, tables_dir, "current_weather"), job.handle, "current")
     return job.output().select("id", "date", "rows", "mean_temp")
@@ -209,9 +212,9 @@ def _window_stats(keys, window):
     return prepare, parts, combine
 
 
-def run_streaming_hourly_windows(spark, tables_dir):
+def run_streaming_hourly_windows(spark, tables_dir, ws: Workspace | None = None):
     """Tumbling one-hour windows per city id; every late row still lands in its window."""
-    ws = Workspace.create(spark, "streaming_hourly_windows")
+    ws = ws or Workspace.create(spark, "streaming_hourly_windows")
     keys = ["id", "window_start"]
     prep, parts, combine = _window_stats(keys, lambda t: F.window(t, "1 hour")["start"])
 
@@ -223,9 +226,9 @@ def run_streaming_hourly_windows(spark, tables_dir):
     return job.output().select(*keys, "rows", "min_temp", "max_temp", "mean_temp")
 
 
-def run_streaming_sliding_mean(spark, tables_dir):
+def run_streaming_sliding_mean(spark, tables_dir, ws: Workspace | None = None):
     """Six-hour windows sliding by one hour of forecast temperature per forecast point."""
-    ws = Workspace.create(spark, "streaming_sliding_mean")
+    ws = ws or Workspace.create(spark, "streaming_sliding_mean")
     keys = ["latitude", "longitude", "window_start"]
 
     def prepare(b):
@@ -244,11 +247,17 @@ def run_streaming_sliding_mean(spark, tables_dir):
 # --- responses ------------------------------------------------------------------------------------
 
 class ResponseMonitor(Job):
-    """Hourly request, failure and retry counts per feed; copies of a request count once."""
+    """Hourly request, failure and retry counts per feed; copies of a request count once.
+
+    Each feed keeps its own store: batch ids count from zero in every stream, so a shared store
+    would let one feed's batch overwrite the other's.
+    """
+
+    FEEDS = (CURRENT, FORECAST)
 
     def __init__(self, spark, ws):
         super().__init__(spark, ws, "streaming_response_monitor")
-        self.requests = self.store("requests", "date")
+        self.requests = {f.name: self.store(f"requests_{f.name}", "date") for f in self.FEEDS}
         self.out = self.result("hourly", "date")
 
     def handle_for(self, feed: Feed):
@@ -259,9 +268,10 @@ class ResponseMonitor(Job):
                 (F.col("status").isNull() | (F.col("status") != 200)).alias("failed"),
                 (F.col("attempts") > 1).alias("retried"),
             ).withColumn("date", utc_date("hour"))
-            self.requests.write(r, batch_id)
+            self.requests[feed.name].write(r, batch_id)
             dates = touched(r, "date")
-            per_hour = (self.requests.read(dates).dropDuplicates(["feed", "request_id"])
+            stored = [s.read(dates) for s in self.requests.values() if s.exists()]
+            per_hour = (reduce(DataFrame.unionByName, stored).dropDuplicates(["feed", "request_id"])
                         .groupBy("feed", "hour", "date").agg(
                             F.count(F.lit(1)).alias("requests"),
                             F.count(F.when(F.col("failed"), 1)).alias("failed"),
@@ -270,21 +280,21 @@ class ResponseMonitor(Job):
         return handle
 
 
-def run_streaming_response_monitor(spark, tables_dir):
-    ws = Workspace.create(spark, "streaming_response_monitor")
+def run_streaming_response_monitor(spark, tables_dir, ws: Workspace | None = None):
+    ws = ws or Workspace.create(spark, "streaming_response_monitor")
     job = ResponseMonitor(spark, ws)
     for feed in (CURRENT, FORECAST):
         job.run(read_stream(spark, tables_dir, f"{feed.name}_responses"), job.handle_for(feed), feed.name)
     return job.out.read().select("feed", "hour", "requests", "failed", "retried")
 
 
-def run_streaming_dedup_responses(spark, tables_dir):
+def run_streaming_dedup_responses(spark, tables_dir, ws: Workspace | None = None):
     """Each request once: streaming deduplication on (feed, request_id) into a file sink.
 
     The deduplication state keeps every key seen (no watermark), so a copy arriving in any later
     batch, or after a restart, is dropped; the file sink commits each batch exactly once.
     """
-    ws = Workspace.create(spark, "streaming_dedup_responses")
+    ws = ws or Workspace.create(spark, "streaming_dedup_responses")
     outs = []
     for feed in (CURRENT, FORECAST):
         s = read_stream(spark, tables_dir, f"{feed.name}_responses").select(
@@ -349,8 +359,8 @@ class LatestObservation(Job):
         return self.table.read().select(*LATEST_COLUMNS)
 
 
-def run_streaming_latest_observation(spark, tables_dir):
-    ws = Workspace.create(spark, "streaming_latest_observation")
+def run_streaming_latest_observation(spark, tables_dir, ws: Workspace | None = None):
+    ws = ws or Workspace.create(spark, "streaming_latest_observation")
     job = LatestObservation(spark, ws)
     job.run(read_stream(spark, tables_dir, "current_weather"), job.handle, "current")
     return job.output()
@@ -390,8 +400,8 @@ class RainOnsets(Job):
         return self.onsets.read().select("id", "date_unix")
 
 
-def run_streaming_rain_onsets(spark, tables_dir):
-    ws = Workspace.create(spark, "streaming_rain_onsets")
+def run_streaming_rain_onsets(spark, tables_dir, ws: Workspace | None = None):
+    ws = ws or Workspace.create(spark, "streaming_rain_onsets")
     job = RainOnsets(spark, ws)
     job.run(read_stream(spark, tables_dir, "current_weather"), job.handle, "current")
     return job.output()
@@ -421,6 +431,7 @@ class ForecastError(Job):
                              | {d - dt.timedelta(days=1) for d in days if d is not None}))
 
     def _refresh(self, dates: list) -> None:
+        dates = [d for d in dates if d is not None]  # rows without a time never pair
         if not dates or not (self.slots.exists() and self.polls.exists()):
             return
         later = sorted(set(dates) | {d + dt.timedelta(days=1) for d in dates})
@@ -441,8 +452,8 @@ class ForecastError(Job):
                         F.sqrt(F.col("c") / F.col("pairs")).alias("rmse"))
 
 
-def run_streaming_forecast_error(spark, tables_dir):
-    ws = Workspace.create(spark, "streaming_forecast_error")
+def run_streaming_forecast_error(spark, tables_dir, ws: Workspace | None = None):
+    ws = ws or Workspace.create(spark, "streaming_forecast_error")
     job = ForecastError(spark, ws)
     job.run(read_stream(spark, tables_dir, "forecast_weather"), job.on_forecast, "forecast")
     job.run(read_stream(spark, tables_dir, "current_weather"), job.on_current, "current")
