@@ -9,3 +9,11 @@ Modules are plain ``DataFrame -> DataFrame`` functions (``operators``, ``functio
 and output at the edges (``sources``), end-to-end jobs that take ``(spark, tables_dir)``
 (``plans``) and incremental jobs (``streaming``).
 """
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python code that runs inside tasks (pandas UDFs, the fetch function) is shipped by value, so
+# executors run it whether or not the package is installed on them.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
