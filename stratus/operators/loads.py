@@ -32,15 +32,22 @@ def classify_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def load_verdicts(classified: DataFrame, budget: int = BAD_LINE_BUDGET) -> DataFrame:
-    """Per load: object path, line counts, whether it is within budget, and new field names."""
-    return classified.groupBy("run_id").agg(
+    """Per load: object path, line counts, whether it is within budget, and new field names.
+
+    New field names are made distinct per (load, name) first, a map-side partial aggregate, so a
+    load of any size only gathers its few distinct names.
+    """
+    counts = classified.groupBy("run_id").agg(
         F.first("feed").alias("feed"),
         F.first("object_path").alias("object_path"),
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("bad").cast("bigint")).alias("bad_lines"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(
-            F.coalesce(F.col("new_keys"), F.array().cast("array<string>")))))).alias("new_fields"),
-    ).withColumn("loaded", F.col("bad_lines") <= budget)
+    )
+    names = (classified.select("run_id", F.explode("new_keys").alias("k")).distinct()
+             .groupBy("run_id").agg(F.array_sort(F.collect_list("k")).alias("new_fields")))
+    return (counts.join(names, "run_id", "left")
+            .withColumn("new_fields", F.coalesce(F.col("new_fields"), F.array().cast("array<string>")))
+            .withColumn("loaded", F.col("bad_lines") <= budget))
 
 
 def bad_record_report(lines: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
