@@ -89,22 +89,33 @@ class Workspace:
     def swap_in(self, staged: str, target: str) -> None:
         """Give ``staged`` the name ``target``, keeping the original until row counts agree.
 
-        Order: rename the original to a backup, rename the copy, repair its partitions, compare
-        counts, and only then drop the backup.  On a mismatch the original is restored.
+        Order: rename the original to a backup, rename the copy, register its partitions, compare
+        counts, and only then drop the backup.  On a mismatch, or any failure after the first
+        rename, the original gets its name back and the copy keeps its own.
         """
         backup = f"{target}__backup"
         expected = self.table(target).count()
         self.spark.sql(f"ALTER TABLE {self.name(target)} RENAME TO {self.name(backup)}")
-        self.spark.sql(f"ALTER TABLE {self.name(staged)} RENAME TO {self.name(target)}")
-        self.spark.sql(f"MSCK REPAIR TABLE {self.name(target)}")
-        self.spark.sql(f"REFRESH TABLE {self.name(target)}")
-        got = self.table(target).count()
-        if got != expected:
-            self.spark.sql(f"ALTER TABLE {self.name(target)} RENAME TO {self.name(staged)}")
+        try:
+            self.spark.sql(f"ALTER TABLE {self.name(staged)} RENAME TO {self.name(target)}")
+            try:
+                if self._partitioned(target):
+                    self.spark.sql(f"MSCK REPAIR TABLE {self.name(target)}")
+                self.spark.sql(f"REFRESH TABLE {self.name(target)}")
+                got = self.table(target).count()
+                if got != expected:
+                    raise RuntimeError(f"swap of {target} aborted: {got} rows in the copy, {expected} expected")
+            except Exception:
+                self.spark.sql(f"ALTER TABLE {self.name(target)} RENAME TO {self.name(staged)}")
+                raise
+        except Exception:
             self.spark.sql(f"ALTER TABLE {self.name(backup)} RENAME TO {self.name(target)}")
-            raise RuntimeError(f"swap of {target} aborted: {got} rows in the copy, {expected} expected")
+            raise
         self.spark.sql(f"DROP TABLE {self.name(backup)}")
 
+    def _partitioned(self, table: str) -> bool:
+        return any(c.isPartition for c in self.spark.catalog.listColumns(table, self.database))
+
 
 def align_to(df: DataFrame, schema: StructType) -> DataFrame:
     """Columns of ``schema`` in its order: present ones checked for type, absent ones null."""
