@@ -114,7 +114,7 @@ class Workspace:
         self.spark.sql(f"DROP TABLE {self.name(backup)}")
 
     def _partitioned(self, table: str) -> bool:
-        return any(c.isPartition for c in self.spark.catalog.listColumns(table, self.database))
+        return any(c.isPartition for c in self.spark.catalog.listColumns(f"{self.database}.{table}"))
 
 
 def align_to(df: DataFrame, schema: StructType) -> DataFrame:
