@@ -113,3 +113,54 @@ def norm(rows):
             return None
         return v
     return sorted((tuple(n(v) for v in r) for r in rows), key=repr)
+
+
+def text_ts(v):
+    """A 'YYYY-MM-DD HH:MM:SS' text read as UTC; anything else gives None."""
+    if not isinstance(v, str):
+        return None
+    try:
+        return datetime.strptime(v, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+SLOT_FIELDS = [
+    ("date_unix", ("dt",), "ts"), ("date_text", ("dt_txt",), "text_ts"),
+    ("visibility", ("visibility",), LONG), ("main_temp", ("main", "temp"), DOUBLE),
+    ("main_feels_like", ("main", "feels_like"), DOUBLE), ("main_temp_min", ("main", "temp_min"), DOUBLE),
+    ("main_temp_max", ("main", "temp_max"), DOUBLE), ("main_pressure", ("main", "pressure"), LONG),
+    ("sea_level_pressure", ("main", "sea_level"), LONG), ("ground_level_pressure", ("main", "grnd_level"), LONG),
+    ("main_humidity", ("main", "humidity"), LONG), ("main_temp_kf", ("main", "temp_kf"), DOUBLE),
+    ("precipitation_probability", ("pop",), DOUBLE), ("clouds_all", ("clouds", "all"), LONG),
+    ("rain_3h", ("rain", "3h"), DOUBLE), ("part_of_day", ("sys", "pod"), STRING),
+    ("wind_speed", ("wind", "speed"), DOUBLE), ("wind_direction", ("wind", "deg"), LONG),
+    ("wind_gust", ("wind", "gust"), DOUBLE),
+]
+
+CITY_FIELDS = [
+    ("city", ("name",), STRING), ("latitude", ("coord", "lat"), DOUBLE), ("longitude", ("coord", "lon"), DOUBLE),
+    ("country", ("country",), STRING), ("timezone", ("timezone",), LONG), ("sunrise", ("sunrise",), "ts"),
+    ("sunset", ("sunset",), "ts"),
+]
+
+
+def forecast_ingest(tables_dir):
+    df = unique_requests(tables_dir, "forecast_responses")
+    results = [(r, *outcome(r, ("list", "city"))) for r in df.itertuples()]
+    bad_runs = {r.run_id for r, o, _ in results if o != "ok"}
+    rows = []
+    for r, o, d in results:
+        if r.run_id in bad_runs:
+            continue
+        city = [value(d["city"], k, t) for _, k, t in CITY_FIELDS]
+        extracted = r.datetime_extracted.tz_convert(None).to_pydatetime()
+        for slot in d["list"]:
+            slot = slot if isinstance(slot, dict) else {}
+            conditions = slot.get("weather")
+            if not isinstance(conditions, list):
+                continue
+            fields = [text_ts(path(slot, *k)) if t == "text_ts" else value(slot, k, t) for _, k, t in SLOT_FIELDS]
+            for w in conditions:
+                rows.append(tuple(condition(w) + fields + city + [extracted]))
+    return rows
