@@ -1,5 +1,5 @@
 """Reference SQL (DuckDB) for the rows the learned models score: which test pairs and examples
-exist and their observed outcomes.  The model outputs themselves are judged by their error
+exist and their observed outcomes.  The model outputs themselves are checked by their error
 against simple baselines, not by SQL."""
 
 from stratus.operators.skill_sql import POLL_COLUMNS, SLOT_COLUMNS

@@ -35,7 +35,7 @@ def _fits(v, kind):
     return isinstance(v, str) and _ts(v) is not None
 
 
-def judge(line, feed):
+def classify_line(line, feed):
     """(bad, new keys, typed row) for one line under the feed's fact columns."""
     fields = [(f.name, f.dataType.simpleString()) for f in schemas.struct(feed.fact_ddl).fields]
     try:
@@ -64,7 +64,7 @@ def test_bad_record_report_matches_plain_python(spark, request, folder):
     got = {r.run_id: r for r in loads.bad_record_report(lines, FEEDS).collect()}
     want = {}
     for r in lines.collect():
-        bad, keys, _ = judge(r.line, FEEDS[r.feed])
+        bad, keys, _ = classify_line(r.line, FEEDS[r.feed])
         w = want.setdefault(r.run_id, {"feed": r.feed, "lines": 0, "bad": 0, "new": set()})
         w["lines"] += 1
         w["bad"] += bad
@@ -81,12 +81,12 @@ def test_current_load_rows_match_plain_python(spark, request, folder):
     tables = request.getfixturevalue(folder)
     got = load_job.run_current_load(spark, tables)
     lines = _lines(spark, tables).filter(F.col("feed") == "current").collect()
-    judged = [(r.run_id, judge(r.line, CURRENT)) for r in lines]
+    classified = [(r.run_id, classify_line(r.line, CURRENT)) for r in lines]
     bad_per_run = {}
-    for run, (bad, _, _) in judged:
+    for run, (bad, _, _) in classified:
         bad_per_run[run] = bad_per_run.get(run, 0) + bad
-    rain = [json.loads(r.line).get("rain_1h") if not b else None for r, (_, (b, _, _)) in zip(lines, judged)]
-    want = sorted((tuple(row) + (None if x is None else float(x),) for (run, (bad, _, row)), x in zip(judged, rain)
+    rain = [json.loads(r.line).get("rain_1h") if not b else None for r, (_, (b, _, _)) in zip(lines, classified)]
+    want = sorted((tuple(row) + (None if x is None else float(x),) for (run, (bad, _, row)), x in zip(classified, rain)
                    if not bad and bad_per_run[run] <= 200), key=repr)
     assert got.columns == CURRENT.fact_columns() + ["rain_1h"]
     rows = sorted((tuple(r) for r in got.collect()), key=repr)

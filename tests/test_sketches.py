@@ -1,4 +1,4 @@
-"""Approximate and sampled views, judged by their error bounds against exact answers."""
+"""Approximate and sampled views, checked against their error bounds against exact answers."""
 
 import math
 
