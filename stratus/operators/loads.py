@@ -70,3 +70,18 @@ def loadable_rows(classified: DataFrame, verdicts: DataFrame, feed: Feed, extra_
         x = F.from_json(F.col("line"), extras, {"mode": "PERMISSIVE"})
         cols += [x[f.name].alias(f.name) for f in extras.fields]
     return good.select("run_id", *cols)
+
+
+def lake_inventory(lines: DataFrame, feeds: dict[str, Feed], budget: int = BAD_LINE_BUDGET) -> DataFrame:
+    """Per feed and lake date (the date folder of each object's path): objects, loads, lines, bad
+    lines, and loads rejected for going over the bad-line budget.  Built from the per-load
+    verdicts, one row per load, so the second aggregation is small."""
+    per_load = bad_record_report(lines, feeds)
+    date = F.to_date(F.regexp_extract("object_path", r"(\d{4}-\d{2}-\d{2})/[^/]*$", 1), "yyyy-MM-dd")
+    return per_load.groupBy("feed", date.alias("lake_date")).agg(
+        F.count_distinct("object_path").alias("objects"),
+        F.count(F.lit(1)).alias("loads"),
+        F.sum("lines").alias("lines"),
+        F.sum("bad_lines").alias("bad_lines"),
+        F.count(F.when(~F.col("loaded"), 1)).alias("rejected_loads"),
+    )

@@ -133,3 +133,29 @@ def test_append_never_changes_a_column_type(spark):
     widened = ws.append(spark.createDataFrame([(2, 3.0, 1.5)], "id bigint, t double, extra double"), "facts")
     assert widened.dtypes == [("id", "bigint"), ("t", "double"), ("extra", "double")]
     assert sorted(tuple(r) for r in widened.collect()) == [(1, 2.0, None), (2, 3.0, 1.5)]
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_lake_inventory_matches_plain_python(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    got = {(r.feed, str(r.lake_date)): r for r in load_job.run_lake_inventory(spark, tables).collect()}
+    per_load = {}
+    for r in _lines(spark, tables).collect():
+        bad = classify_line(r.line, FEEDS[r.feed])[0]
+        load = per_load.setdefault(r.run_id, {"feed": r.feed, "path": r.object_path, "lines": 0, "bad": 0})
+        load["lines"] += 1
+        load["bad"] += bad
+    want = {}
+    for load in per_load.values():
+        key = (load["feed"], load["path"].split("/")[-2])
+        w = want.setdefault(key, {"objects": set(), "loads": 0, "lines": 0, "bad": 0, "rejected": 0})
+        w["objects"].add(load["path"])
+        w["loads"] += 1
+        w["lines"] += load["lines"]
+        w["bad"] += load["bad"]
+        w["rejected"] += load["bad"] > 200
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert (g.objects, g.loads, g.lines, g.bad_lines, g.rejected_loads) == (
+            len(w["objects"]), w["loads"], w["lines"], w["bad"], w["rejected"]), k

@@ -68,3 +68,16 @@ def test_redaction_of_made_up_urls(spark):
     df = spark.createDataFrame([(u,) for u in urls], "url string")
     got = [r.r for r in df.select(js.redact_url(F.col("url")).alias("r")).collect()]
     assert got == [redact(u) for u in urls]
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_quarantine_report_holds_back_every_response_of_failed_runs(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    triage = {(r.feed, r.request_id): r for r in jobs.run_response_triage(spark, tables).collect()}
+    held = {(r.feed, r.request_id): r for r in jobs.run_quarantine_report(spark, tables).collect()}
+    assert set(held) == {k for k, r in triage.items() if not r.run_ok}
+    for k, r in held.items():
+        t = triage[k]
+        assert r.outcome == t.outcome and r.run_id == t.run_id
+        assert r.reason == (t.outcome if t.outcome != "ok" else "run_failed")
+        assert "appid" not in ((r.url or "") + (r.error or "")).lower()
