@@ -4,10 +4,11 @@ Cities are placed on the unit sphere as 3-D vectors and bucketed into cubic grid
 points whose straight-line (chord) distance is at most the cell side lie in neighbouring cells,
 so candidate pairs come from an equi-join on cell keys, never from a cross join.
 
-* ``nearest_city`` searches a sequence of ever larger cells.  A point is settled at the first
-  level where its best candidate lies within one cell side: nothing outside the neighbourhood can
-  be closer, so the answer is exact.  Points still open move on to the next, coarser level; the
-  last level spans the globe, so every point with another point is settled.
+* ``nearest_city`` searches a sequence of ever larger cells, starting fine enough that no cell
+  holds many points.  A point is settled at the first level where its best candidate lies within
+  one cell side: nothing outside the neighbourhood can be closer, so the answer is exact.  Points
+  still open move on to the next, coarser level; the last level spans the globe, so every point
+  with another point is settled.
 * ``location_clusters`` uses cells small enough that all points of one cell are within the link
   distance of each other.  A cell is then one node of the link graph; only pairs in different,
   nearby cells are measured, and the connected components of the cell graph are found by
@@ -28,7 +29,9 @@ from stratus.functions import geo
 from stratus.session import checkpoint_root
 
 SLACK = 1e-9  # relative margin on chord bounds against rounding in the vector arithmetic
-FIRST_CELL = 2.0**-20  # finest cell side in chord units (about 6 m on the Earth)
+FIRST_CELL = 2.0**-20  # usual finest cell side in chord units (about 6 m on the Earth)
+FINEST_CELL = 2.0**-44  # finest side ever used (under a millimetre), near the limit of doubles
+DENSE_CELL = 64  # most points the first search level may put in one cell
 CELL_GROWTH = 8  # side ratio between successive search levels
 
 
@@ -58,8 +61,22 @@ def _chord_from_km(km: Column | float) -> Column:
     return F.lit(2.0) * F.sin(half)
 
 
-def _levels() -> list[float]:
-    sides, side = [], FIRST_CELL
+def _first_side(points: DataFrame) -> float:
+    """The usual finest side, made finer while some cell would hold more than ``DENSE_CELL``
+    points.  At the first level every point is a probe, so this bounds each probe's candidates;
+    later levels only probe points farther than the previous side from all others, so few probes
+    meet any dense cluster there.  One small aggregate per side tried."""
+    side = FIRST_CELL
+    while side > FINEST_CELL:
+        busiest = points.groupBy(*_cell(side)).count().agg(F.max("count")).first()[0]
+        if busiest is None or busiest <= DENSE_CELL:
+            break
+        side /= CELL_GROWTH
+    return side
+
+
+def _levels(first: float = FIRST_CELL) -> list[float]:
+    sides, side = [], first
     while side < 2.0:
         sides.append(side)
         side *= CELL_GROWTH
@@ -80,7 +97,7 @@ def nearest_city(cities: DataFrame) -> DataFrame:
               .checkpoint())
     open_points = points.select("Latitude", "Longitude", "x", "y", "z")
     settled = []
-    for side in _levels():
+    for side in _levels(_first_side(open_points)):
         probes = (open_points.select("*", *_cell(side)).select("*", _neighbour_offsets(1).alias("o"))
                   .select(F.col("Latitude").alias("lat"), F.col("Longitude").alias("lon"),
                           (F.col("cx") + F.col("o.dx")).alias("kx"), (F.col("cy") + F.col("o.dy")).alias("ky"),

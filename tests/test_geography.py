@@ -5,6 +5,7 @@ import unicodedata
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.operators import locations as loc
 from stratus.operators import proximity
@@ -159,3 +160,19 @@ def test_location_name_conflicts_match_brute_force(spark, request, source):
     assert got == brute_conflicts(rows)
     if source == "conflicts":
         assert got == {"café town": (3, 2), "twin": (2, 2)}
+
+
+def test_nearest_city_in_a_dense_cluster(spark):
+    # Made-up points for the test: 300 distinct locations within about a metre, plus a few far off.
+    rows = [(f"p{i}", 10.0 + (i % 20) * 4e-7, 20.0 + (i // 20) * 4e-7) for i in range(300)]
+    rows += [("far1", -10.0, 40.0), ("far2", -10.5, 40.5), ("edge", 10.01, 20.01)]
+    df = frame(spark, rows)
+    points = df.select(*proximity._unit_vector(F.col("Latitude"), F.col("Longitude")))
+    assert proximity._first_side(points) < proximity.FIRST_CELL
+    got = {(r.Name, r.Latitude, r.Longitude): (r.distance_km, r.nearest_name, r.nearest_latitude, r.nearest_longitude)
+           for r in proximity.nearest_city(df).collect()}
+    want = brute_nearest(rows)
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        assert got[k][1:] == w[1:], (k, got[k], w)
+        assert math.isclose(got[k][0], w[0], rel_tol=1e-9, abs_tol=1e-12)
