@@ -21,7 +21,8 @@ pairs AS (
     SELECT s.sid, any_value(s.main_temp) - avg(p.main_temp) AS error,
            any_value(epoch(s.date_unix) - epoch(s.datetime_extracted)) AS lead,
            any_value(s.latitude) AS latitude, any_value(s.longitude) AS longitude,
-           any_value(s.timezone) AS timezone, any_value(epoch(s.date_unix)) AS t
+           any_value(s.timezone) AS timezone, any_value(epoch(s.date_unix)) AS t,
+           any_value(CAST(s.date_unix AS DATE)) AS slot_day
     FROM sl s JOIN polls p ON p.latitude = s.latitude AND p.longitude = s.longitude
          AND p.date_unix >= s.date_unix AND epoch_us(p.date_unix) < epoch_us(s.date_unix) + 3 * 3600000000
     GROUP BY s.sid
@@ -41,6 +42,13 @@ SELECT latitude, longitude, count(*) AS pairs, avg(lead / 3600.0) AS lead_hours_
 FROM pairs GROUP BY ALL
 """
 
+FORECAST_SKILL_BY_WEEK_SQL = f"""
+WITH {TEMPERATURE_PAIRS}
+SELECT latitude, longitude, CAST(isoyear(slot_day) AS INTEGER) AS iso_year,
+       CAST(weekofyear(slot_day) AS INTEGER) AS iso_week, {SCORES}
+FROM pairs GROUP BY ALL
+"""
+
 FORECAST_BIAS_BY_LOCAL_HOUR_SQL = f"""
 WITH {TEMPERATURE_PAIRS}
 SELECT CAST(floor(((CAST(t AS BIGINT) + timezone) % 86400 + 86400) % 86400 / 3600) AS INTEGER) AS local_hour,

@@ -157,6 +157,10 @@ def run_forecast_skill_by_point(spark, tables_dir):
     return skill.forecast_skill_by_point(_temperature_pairs(spark, tables_dir))
 
 
+def run_forecast_skill_by_week(spark, tables_dir):
+    return skill.forecast_skill_by_week(_temperature_pairs(spark, tables_dir))
+
+
 def run_forecast_bias_by_local_hour(spark, tables_dir):
     return skill.forecast_bias_by_local_hour(_temperature_pairs(spark, tables_dir))
 
