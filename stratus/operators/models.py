@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from stratus.functions import time as tm
 from stratus.operators import sequences as seq
 from stratus.operators import skill
+from stratus.operators.joins import bounded_broadcast
 
 CUTOFF = dt.datetime(2025, 8, 1)  # UTC time that splits training rows (before) from test rows
 NOWCAST_HORIZON_SECONDS = 6 * 3600  # the next observation must follow within this time
@@ -126,10 +127,11 @@ def point_biases(train: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_point_bias(frame: DataFrame, by_point: DataFrame, by_hour: DataFrame) -> DataFrame:
-    """Join the bias tables by key (one row per point and slot: they grow with the number of
-    points, so they are shuffled, not broadcast without a size check)."""
-    return (frame.join(by_point, ["latitude", "longitude"], "left")
-            .join(by_hour, ["latitude", "longitude", "slot_of_day"], "left"))
+    """Join the bias tables by key.  They hold one row per point (and slot), so they are
+    broadcast when their counted size allows: a point holding most slots then stays spread over
+    many tasks.  Beyond that size they are shuffled."""
+    return (frame.join(bounded_broadcast(by_point), ["latitude", "longitude"], "left")
+            .join(bounded_broadcast(by_hour), ["latitude", "longitude", "slot_of_day"], "left"))
 
 
 def forecast_correction(forecast: DataFrame, current: DataFrame,
