@@ -1,12 +1,11 @@
 """Byte-pair encoding and decoding with a tokenizer file, split at forced boundaries.
 
 A pair of neighbouring bytes that no vocabulary token holds can't be merged across, so a word is cut
-there for certain. Its fragments are encoded on their own, once per distinct fragment, and joined.
+there for certain. Its fragments are encoded on their own and joined; distinct words only once.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
@@ -14,6 +13,8 @@ import sys
 from array import array
 from collections.abc import Iterator
 from itertools import pairwise
+from operator import add
+from unicodedata import normalize
 
 import pyarrow as pa
 import regex
@@ -24,8 +25,9 @@ from tokenizers import Regex, Tokenizer, pre_tokenizers
 from stratus.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-SETTLED = regex.compile(r"[^\x00-\u036f\u2000-\u206f]")  # beyond these, letter classes differ between Unicode versions
-CACHED_WORDS = 300_000  # a task forgets its words and starts again beyond this
+UNSETTLED = regex.compile(r"[^\x00-\u036f\u2000-\u206f]")  # beyond these, letter classes differ between Unicode versions
+CACHED_WORDS = 400_000  # a task forgets its words and starts again beyond this
+CACHED_CHARS = 100  # longer words are worked out each time
 
 
 def _byte_letters() -> list[str]:
@@ -36,6 +38,21 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+class _Words(dict):
+    """Packed ids of words, worked out when first asked for."""
+
+    def __init__(self, encode):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = packed(self.encode(word))
+        if len(word) <= CACHED_CHARS:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class Encoder:
     """Encodes and decodes like the tokenizer that the text of a tokenizer file describes."""
 
@@ -43,10 +60,10 @@ class Encoder:
         spec = json.loads(spec_text)
         model = spec["model"]
         self.vocab: dict[str, int] = model["vocab"]
-        self.end = model["end_of_word_suffix"] or ""
-        self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): rank for rank, m in enumerate(model["merges"])}
+        end = model["end_of_word_suffix"] or ""
+        self.before, self.last = self._merges(model | {"end_of_word_suffix": None}), self._merges(model)  # for fragments inside and at the end of a word
         self.letters = _byte_letters()
-        self.inside = {a + b for token in self.vocab for a, b in pairwise(token.removesuffix(self.end) if self.end else token)}
+        self.inside = {a + b for token in self.vocab for a, b in pairwise(token.removesuffix(end))}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
@@ -55,77 +72,45 @@ class Encoder:
         self.exact_words = pre_tokenizers.Split(Regex(split["pattern"]["Regex"]), "removed", invert=True)
         # Normal forms come from the library, so its Unicode tables decide.
         self.normalizer = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}})).normalizer
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.fragments: dict[tuple[str, bool], tuple[int, ...]] = {}
-
-    def fragment(self, text: str, last: bool) -> tuple[int, ...]:
-        """Merge the lowest-ranked pair, the leftmost of equals, until none is left."""
-        parts: list[str | None] = list(text)
-        if last:
-            parts[-1] += self.end
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        ranks = self.ranks
-        queue = [(ranks[pair], at, *pair) for at, pair in enumerate(pairwise(parts)) if pair in ranks]
-        heapq.heapify(queue)
-        while queue:
-            _, at, left, right = heapq.heappop(queue)
-            to = after[at]
-            if parts[at] != left or to >= len(parts) or parts[to] != right:
-                continue
-            parts[at], parts[to] = left + right, None
-            after[at] = after[to]
-            if after[to] < len(parts):
-                before[after[to]] = at
-            for a, b in ((before[at], at), (at, after[at])):
-                if a >= 0 and b < len(parts) and (pair := (parts[a], parts[b])) in ranks:
-                    heapq.heappush(queue, (ranks[pair], a, *pair))
-        return tuple(self.vocab[p] for p in parts if p is not None)
-
-    def encode_word(self, word: str) -> tuple[int, ...]:
+        self.words = _Words(self.encode_word)
+
+    @staticmethod
+    def _merges(model: dict):
+        """The merge rules alone, without what a tokenizer does to a text before and after."""
+        return Tokenizer.from_str(json.dumps({"version": "1.0", "added_tokens": [], "model": model})).model
+
+    def encode_word(self, word: str) -> list[int]:
+        """Ids of the fragments between forced boundaries, each encoded without its neighbours."""
         text = "".join(map(self.letters.__getitem__, word.encode()))
-        cuts = [0, *(k for k in range(1, len(text)) if text[k - 1:k + 1] not in self.inside), len(text)]
-        parts: list[int] = []
-        for start, stop in pairwise(cuts):
-            key = (text[start:stop], stop == len(text))
-            if (ids := self.fragments.get(key)) is None:
-                if len(self.fragments) >= CACHED_WORDS:
-                    self.fragments.clear()
-                ids = self.fragments[key] = self.fragment(*key)
-            parts.extend(ids)
-        return tuple(parts)
+        held = list(map(self.inside.__contains__, map(add, text, text[1:])))
+        if all(held):
+            return [token.id for token in self.last.tokenize(text)]
+        cuts = [0, *(k for k, inside in enumerate(held, 1) if not inside)]
+        return [token.id for start, stop in pairwise(cuts) for token in self.before.tokenize(text[start:stop])] + [token.id for token in self.last.tokenize(text[cuts[-1]:])]
 
     def split(self, text: str) -> list[str]:
         """Words of a text without special tokens, by the library itself where Unicode tables matter."""
         if text.isascii():
             return self.word.findall(text.lower())
-        text = self.normalizer.normalize_str(text)
-        return [w for w, _ in self.exact_words.pre_tokenize_str(text)] if SETTLED.search(text) else self.word.findall(text)
-
-    def encode(self, text: str) -> array:
-        """Token ids; special tokens written out in the text count as such."""
-        ids = array("I")
-        words = self.words
-        for part in self.specials.split(text) if self.specials else [text]:
-            if part in self.special:
-                ids.append(self.special[part])
-                continue
-            for word in self.split(part):
-                if (found := words.get(word)) is None:
-                    if len(words) >= CACHED_WORDS:
-                        words.clear()
-                    found = words[word] = self.encode_word(word)
-                ids.extend(found)
-        return ids
+        composed = normalize("NFC", text)
+        if not UNSETTLED.search(composed):
+            return self.word.findall(composed.lower())
+        return [w for w, _ in self.exact_words.pre_tokenize_str(self.normalizer.normalize_str(text))]
+
+    def encode(self, text: str) -> bytes:
+        """Packed token ids; special tokens written out in the text count as such."""
+        parts = self.specials.split(text) if self.specials else [text]
+        return b"".join(packed([self.special[part]]) if part in self.special else b"".join(map(self.words.__getitem__, self.split(part))) for part in parts)
 
     def decode(self, ids: array) -> str:
         """Tokens with a blank between them, as the library does for a file without a decoder."""
         return " ".join(map(self.names.__getitem__, ids))
 
 
-def packed(ids: array) -> bytes:
+def packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
+    ids = array("I", ids)
     if sys.byteorder == "big":
-        ids = array("I", ids)
         ids.byteswap()
     return ids.tobytes()
 
@@ -151,7 +136,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
         for batch in batches:
-            ids = pa.array([packed(encoder.encode(t or "")) for t in batch.column(at).to_pylist()], pa.binary())
+            ids = pa.array([encoder.encode(t or "") for t in batch.column(at).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([ids if k == at else c for k, c in enumerate(batch.columns)], schema.names)
 
     schema = docs.withColumn(text_col, F.lit(b"")).withColumnRenamed(text_col, ids_col).schema

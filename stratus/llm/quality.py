@@ -20,7 +20,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 WINDOW_WORDS = 3
 SYMBOLS = "#*$%&|<>"
-SAMPLE_ROWS = 2000  # rows on which rules are timed and counted
+SAMPLE_ROWS = 1000  # texts on which rules are timed and counted
+SAMPLE_CHARS = 20_000  # longer texts are left out of that sample, though not of the work itself
 
 
 @dataclass(frozen=True)
@@ -38,21 +39,20 @@ def _let(value: Column, body) -> Column:
 
 def words(text: Column) -> Column:
     """Words between ASCII white space; none for null."""
-    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\f\r", "     "), " "), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
 
 
-def letters_in_words(text: Column) -> Column:
-    return F.length(F.translate(F.coalesce(text, F.lit("")), " \t\n\x0b\f\r", "")).cast("long")
+def letters_in(word_list: Column) -> Column:
+    return F.length(F.array_join(word_list, "")).cast("long")
 
 
 def count_of(text: Column, characters: str) -> Column:
-    text = F.coalesce(text, F.lit(""))
-    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
+    return F.length(F.regexp_replace(F.coalesce(text, F.lit("")), f"[^{characters}]+", "")).cast("long")
 
 
 def repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.length(F.translate(line, " \t\n\x0b\f\r", "")) > 0)
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.rlike(line, F.lit(r"\S")))
     return _let(lines, lambda found: (F.size(found) - F.size(F.array_distinct(found))).cast("long"))
 
 
@@ -82,7 +82,7 @@ def repeated_words(word_list: Column, width: int = WINDOW_WORDS) -> Column:
 def statistics(text: Column) -> Column:
     """The counts that the rules judge, as one struct; all 0 for a null text."""
     return _let(words(text), lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"), letters_in_words(text).alias("word_chars"), count_of(text, SYMBOLS).alias("n_symbols"),
+        F.size(w).cast("long").alias("n_words"), letters_in(w).alias("word_chars"), count_of(text, SYMBOLS).alias("n_symbols"),
         repeated_lines(text).alias("n_dup_lines"), repeated_words(w).alias("n_repeat_words")))
 
 
@@ -93,54 +93,63 @@ def base_rules(n_words: Column, n_repeat_words: Column) -> list[Rule]:
 
 def further_rules(text: Column, n_words: Column, word_chars: Column, n_symbols: Column) -> list[Rule]:
     """Marks of markup, tables, shouting and encoded data rather than prose."""
-    capitals = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{Lu}]+", ""))
     return [Rule("symbols", 10 * n_symbols > n_words),
             Rule("exclamations", 10 * count_of(text, "!") > n_words),
-            Rule("capitals", 2 * capitals > word_chars),
+            Rule("capitals", 2 * count_of(text, r"\p{Lu}") > word_chars),
             Rule("long_words", word_chars > 25 * n_words)]
 
 
-def in_order_of_yield(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules``, those first that reject most per second on the first ``sample_rows`` rows."""
-    sample = stored(docs.limit(sample_rows), "rule_sample")
+def all_rules(text: Column, word_list: Column) -> list[Rule]:
+    """Every rule, with its counts taken from the text when, and only when, it is asked."""
+    n_words = F.size(word_list).cast("long")
+    return base_rules(n_words, repeated_words(word_list)) + further_rules(text, n_words, letters_in(word_list), count_of(text, SYMBOLS))
+
+
+def order_of_yield(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
+    """Names of the rules, those first that reject most per second on a few rows.
+
+    The sample is the first ``sample_rows`` texts of at most ``SAMPLE_CHARS`` characters, so its size is
+    bounded and only as much of the table is read as they need.
+    """
+    spark, text = docs.sparkSession, F.col("text")
+    few = docs.select(F.col(text_col).alias("text")).filter(F.length("text") <= SAMPLE_CHARS).take(sample_rows)
+    sample = stored(spark.createDataFrame(few, "text string").coalesce(1), "rule_sample")
 
     def run(rejects: Column) -> tuple[float, int]:
         start = time.perf_counter()
         rejected = sample.agg(F.count_if(rejects)).first()[0]
         return time.perf_counter() - start, rejected
 
-    idle = min(run(F.lit(False))[0] for _ in range(2))
+    idle = min(run(F.size(words(text)) < 0)[0] for _ in range(2))
 
     def yields(rule: Rule) -> float:
         seconds, rejected = run(rule.rejects)
         return rejected / max(seconds - idle, 0.001)
 
-    return sorted(rules, key=yields, reverse=True)
+    return [rule.name for rule in sorted(all_rules(text, words(text)), key=yields, reverse=True)]
 
 
-def passes(rules: list[Rule]) -> Column:
-    """True for rows that no rule rejects; the first rule that does ends the work on a row."""
-    return reduce(Column.__and__, [~F.coalesce(rule.rejects, F.lit(False)) for rule in rules], F.lit(True))
+def passes(rules: list[Rule], order: list[str]) -> Column:
+    """True for rows that no rule rejects; the first rule that does, in ``order``, ends the work on a row."""
+    return reduce(Column.__and__, [~F.coalesce(rule.rejects, F.lit(False)) for rule in sorted(rules, key=lambda r: order.index(r.name))])
 
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that a rule rejects. Counts are worked out only as far as the cascade
-    needs them. Null and blank texts have no words and go; other columns and repeats don't matter."""
-    text = F.col(text_col)
-    n_words, word_chars = F.size(words(text)).cast("long"), letters_in_words(text)
-    rules = base_rules(n_words, repeated_words(words(text))) + further_rules(text, n_words, word_chars, count_of(text, SYMBOLS))
-    return docs.filter(passes(in_order_of_yield(docs, rules)))
+    """``docs`` without the rows that a rule rejects. A text is split into words once; other counts are
+    worked out only as far as the cascade needs them. Null and blank texts have no words and go;
+    other columns and repeats don't matter."""
+    text, order = F.col(text_col), order_of_yield(docs, text_col)
+    return docs.filter(_let(words(text), lambda w: passes(all_rules(text, w), order)))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, <statistics>, base_failed, kept)`` for every row; ``kept`` is false where a rule rejects."""
-    text = F.col("text")
+    text, order = F.col("text"), order_of_yield(docs, text_col)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     counted = rows.withColumn("stats", statistics(text))
-    base = base_rules(F.col("stats.n_words"), F.col("stats.n_repeat_words"))
+    good = passes(base_rules(F.col("stats.n_words"), F.col("stats.n_repeat_words")), order)
     more = further_rules(text, F.col("stats.n_words"), F.col("stats.word_chars"), F.col("stats.n_symbols"))
-    good = passes(base)
-    return counted.select("id", "stats.*", (~good).alias("base_failed"), (good & passes(in_order_of_yield(counted, more))).alias("kept"))
+    return counted.select("id", "stats.*", (~good).alias("base_failed"), (good & passes(more, order)).alias("kept"))
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
