@@ -17,16 +17,14 @@ def parse(body: Column, ddl: str) -> Column:
     return F.from_json(body, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
-def is_json_object(body: Column, parsed: Column) -> Column:
-    """True when ``body`` is one JSON object.
+def is_json_object(body: Column) -> Column:
+    """True when ``body`` is one JSON object and nothing else.
 
-    A body that parsed without complaint is an object.  Only bodies the parser flagged are parsed
-    a second time, as a variant, to tell a mistyped object (still an object) from malformed text,
-    arrays and scalars.
+    ``from_json`` forgives text after the object and single quotes, so the body is judged as the only
+    element of an array by the strict variant parser.
     """
-    clean = parsed.isNotNull() & parsed[CORRUPT].isNull()
-    flagged_ok = F.ltrim(body).startswith("{") & F.try_parse_json(body).isNotNull()
-    return body.isNotNull() & F.when(clean, F.lit(True)).otherwise(F.coalesce(flagged_ok, F.lit(False)))
+    only = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.coalesce(body.rlike(r"^\s*\{") & only.isNotNull() & F.try_variant_get(only, "$[1]", "variant").isNull(), F.lit(False))
 
 
 def redact_url(url: Column) -> Column:

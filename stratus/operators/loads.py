@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from stratus import schemas
 from stratus.feeds import Feed
 from stratus.functions import json as js
-from stratus.operators.joins import bounded_broadcast
 
 BAD_LINE_BUDGET = 200
 
@@ -25,7 +24,7 @@ def classify_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     row = js.parse(F.col("line"), ddl)
     known = F.array(*[F.lit(c) for c in feed.fact_columns()])
     parsed = lines.withColumn("row", row)
-    is_obj = js.is_json_object(F.col("line"), F.col("row"))
+    is_obj = js.is_json_object(F.col("line"))
     bad = ~is_obj | F.col("row")[js.CORRUPT].isNotNull()
     keys = F.when(~bad, F.array_except(F.json_object_keys("line"), known))
     return parsed.withColumn("bad", bad).withColumn("new_keys", keys)
@@ -62,7 +61,7 @@ def bad_record_report(lines: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
 
 def loadable_rows(classified: DataFrame, verdicts: DataFrame, feed: Feed, extra_ddl: str) -> DataFrame:
     """Good lines of loads within budget as typed rows: fact columns, then ``extra_ddl`` fields."""
-    ok_runs = bounded_broadcast(verdicts.filter("loaded").select("run_id"))
+    ok_runs = verdicts.filter("loaded").select("run_id")
     good = classified.filter(~F.col("bad")).join(ok_runs, "run_id", "left_semi")
     extras = schemas.struct(extra_ddl) if extra_ddl else None
     cols = [F.col("row")[c].alias(c) for c in feed.fact_columns()]
@@ -77,7 +76,7 @@ def lake_inventory(lines: DataFrame, feeds: dict[str, Feed], budget: int = BAD_L
     lines, and loads rejected for going over the bad-line budget.  Built from the per-load
     verdicts, one row per load, so the second aggregation is small."""
     per_load = bad_record_report(lines, feeds)
-    date = F.to_date(F.regexp_extract("object_path", r"(\d{4}-\d{2}-\d{2})/[^/]*$", 1), "yyyy-MM-dd")
+    date = F.try_to_date(F.regexp_extract("object_path", r"(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd")
     return per_load.groupBy("feed", date.alias("lake_date")).agg(
         F.count_distinct("object_path").alias("objects"),
         F.count(F.lit(1)).alias("loads"),

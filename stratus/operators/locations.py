@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions import geo
-from stratus.operators.joins import bounded_broadcast
 
 DEFAULT_BASE_URL = "https://wx.example.invalid/data/2.5"
 FEEDS = ("weather", "forecast")  # request path of the current and the forecast feed
@@ -52,13 +51,13 @@ def location_validation(cities: DataFrame) -> DataFrame:
         F.when(lat.isNull() | lon.isNull(), "missing_coordinate")
         .when(not_finite(lat) | not_finite(lon), "not_finite")
         .when(~lat.between(-90.0, 90.0) | ~lon.between(-180.0, 180.0), "out_of_range")
-        .when(F.col("Name").isNull() | (F.trim(F.col("Name"), F.lit(" \t\n\r\f\u000b")) == ""), "blank_name")
+        .when(F.col("Name").isNull() | ~F.col("Name").rlike(r"(?U)\S"), "blank_name")
     )
     # Copies are counted by a partial aggregate (one row per distinct row, however often it is
     # repeated) and joined back null-safely; grouping and the join treat NaN as equal to NaN.
     keys = ["Name", "Latitude", "Longitude"]
     counts = cities.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-    counts = bounded_broadcast(counts.select(*[F.col(k).alias(f"_{k}") for k in keys], "_copies"))
+    counts = counts.select(*[F.col(k).alias(f"_{k}") for k in keys], "_copies")
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
     joined = cities.join(counts, same[0] & same[1] & same[2], "left")
     return joined.select(

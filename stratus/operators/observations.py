@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from stratus import schemas
 from stratus.functions import time as tm
 from stratus.operators import sequences as seq
-from stratus.operators.joins import bounded_broadcast
 from stratus.operators.polls import keyed, polls, polls_with_rain, rainy_times
 
 CONDITION_GROUPS = ("Clear", "Clouds", "Rain", "Drizzle", "Thunderstorm", "Mist", "Haze")  # pivot columns
@@ -206,7 +205,7 @@ def temperature_anomalies(current: DataFrame, min_polls: int = 5, z_limit: float
         F.count(F.lit(1)).alias("_n"), F.avg("main_temp").alias("_mean"),
         F.stddev_pop("main_temp").alias("_std"))
     # One stats row per city and hour: broadcast it, so a city holding most polls is not one task.
-    stats = bounded_broadcast(stats.filter((F.col("_n") >= min_polls) & (F.col("_std") > 0)))
+    stats = stats.filter((F.col("_n") >= min_polls) & (F.col("_std") > 0))
     j = p.join(stats, ["id", "local_hour"])
     z = (F.col("main_temp") - F.col("_mean")) / F.col("_std")
     return j.withColumn("z", z).filter(F.abs("z") >= z_limit).select(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions import geo
-from stratus.operators.joins import bounded_broadcast
 from stratus.operators.locations import valid_locations
 
 # Physically possible ranges per rule: (rule, column, low, high); None means unbounded.
@@ -80,7 +79,6 @@ def unmatched_facts(cities: DataFrame, facts: dict[str, DataFrame]) -> DataFrame
     points = valid_locations(cities).select(
         geo.point_coordinate("Latitude").alias("latitude"),
         geo.point_coordinate("Longitude").alias("longitude")).distinct()
-    points = bounded_broadcast(points)
     parts = []
     for feed, df in facts.items():
         per_point = df.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("fact_rows"))

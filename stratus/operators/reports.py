@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from stratus.functions import exact
 from stratus.functions.time import utc_date
-from stratus.operators.joins import bounded_broadcast
 from stratus.operators.locations import location_dimension
 
 DAILY_COLUMNS = ["city_coord", "name", "date", "part_of_day", "average_temp",
@@ -32,7 +31,7 @@ def daypart_label(code) -> F.Column:
 
 
 def _with_locations(point_sums: DataFrame, cities: DataFrame) -> DataFrame:
-    dim = bounded_broadcast(location_dimension(cities))
+    dim = location_dimension(cities)
     return point_sums.join(dim, ["point_lon", "point_lat"], "inner")
 
 

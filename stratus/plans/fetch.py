@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.operators import fetch as ft
 from stratus.operators import locations as loc
@@ -25,8 +26,8 @@ def fetch_and_store(spark: SparkSession, cities: DataFrame, ws: Workspace,
                     transport: ft.Transport | None = None, run_id: int | None = None) -> DataFrame:
     """Fetch both feeds for every valid city row and append the raw responses to ``responses``.
 
-    The fetch runs once, inside the single write; the stored table is then read back, so nothing
-    downstream can call the service a second time.
+    The fetch runs once, inside the single write; this run's rows are then read back, so nothing
+    downstream can call the service a second time or see an earlier run.
     """
     run_id = run_id if run_id is not None else int(time.time() * 1000)
     base_url = spark.conf.get(BASE_URL_CONF, loc.DEFAULT_BASE_URL)
@@ -35,7 +36,7 @@ def fetch_and_store(spark: SparkSession, cities: DataFrame, ws: Workspace,
     responses = ft.fetch(requests, run_id, transport=transport, api_key=key)
     responses.write.mode("append").format("parquet").partitionBy("feed", "run_id").saveAsTable(
         ws.name("responses"))
-    return ws.table("responses")
+    return ws.table("responses").filter(F.col("run_id") == run_id)
 
 
 def run_distributed_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:

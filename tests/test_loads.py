@@ -159,3 +159,9 @@ def test_lake_inventory_matches_plain_python(spark, request, folder):
         g = got[k]
         assert (g.objects, g.loads, g.lines, g.bad_lines, g.rejected_loads) == (
             len(w["objects"]), w["loads"], w["lines"], w["bad"], w["rejected"]), k
+
+
+def test_new_fields_keep_their_type(spark):
+    """Made-up lines with fields that no table has yet."""
+    rows = spark.createDataFrame([('{"note": "007", "depth": 1, "flag": true}',), ('{"note": null, "depth": 2.5}',)], "line string")
+    assert load_job._field_types(rows, ["depth", "flag", "none", "note"]) == {"depth": "double", "flag": "boolean", "none": "string", "note": "string"}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import brute
 from stratus.feeds import CURRENT, FORECAST
+from stratus.functions import json
 from stratus.plans import responses as jobs
 
 FEEDS = {"weather": (CURRENT, "current_responses", ("weather",)),
@@ -81,3 +82,11 @@ def test_quarantine_report_holds_back_every_response_of_failed_runs(spark, reque
         assert r.outcome == t.outcome and r.run_id == t.run_id
         assert r.reason == (t.outcome if t.outcome != "ok" else "run_failed")
         assert "appid" not in ((r.url or "") + (r.error or "")).lower()
+
+
+def test_only_a_single_json_object_is_one(spark):
+    """Made-up bodies around one small object."""
+    bodies = {'{"a": 1}': True, ' \n{"a": {"b": [1]}} ': True, "{}": True, '{"a": 1} junk': False, '{"a": 1}{"a": 2}': False, '{"a": 1}, null': False,
+              "{'a': 1}": False, '{"a": NaN}': False, "[1]": False, "7": False, "": False, "{": False, None: False}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r.body: r.ok for r in rows.select("body", json.is_json_object(F.col("body")).alias("ok")).collect()} == bodies
