@@ -2,7 +2,8 @@
 
 Every element is main text or not. What it looks like speaks for one or the other, and so does its
 parent, with strengths learnt from labelled pages. Messages passed from the leaves to the root and
-back give each element's exact probability under both.
+back give each element's probability under both. Links and other parts of a line or list go with what
+holds them, unless their own names speak against it.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'
 LABEL = re.compile(r'data-main="([01])"')
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+PARTS = INLINE | {"li", "dt", "dd"}  # of a line or a list: judged with the whole
 CLOSED_BY_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
@@ -77,41 +79,52 @@ def parse(html: str) -> Page:
 
 
 def looks(page: Page) -> list[list[str]]:
-    """What can be seen of each element: tag, words of its names, length of its text, share of links."""
+    """What can be seen of each element: tag, words of its names, length of its text, share of links.
+
+    A part of a line or list, such as a link, shows only its names: its text and links are in what the
+    whole shows, and would count again with every link of a sentence.
+    """
     own, whole, linked = ([0] * len(page.tags) for _ in range(3))
     for at, _, text in page.texts:
         own[at] += len(text.strip())
+        whole[at] += len(text.strip())
     for at in range(len(page.tags) - 1, -1, -1):
-        whole[at] += own[at]
         if page.tags[at] == "a":
             linked[at] = whole[at]
         if at:
+            own[page.parents[at]] += own[at] * (page.tags[at] in PARTS)
             whole[page.parents[at]] += whole[at]
             linked[page.parents[at]] += linked[at]
-    return [[f"tag {tag}", *(f"name {w}" for w in set(re.findall(r"[^\W\d_]+", names))), f"length {min(own[at], 1023).bit_length() // 2}",
-             f"links {4 * linked[at] // max(1, whole[at])}"] for at, (tag, names) in enumerate(zip(page.tags, page.names))]
+    seen = [[f"name {w}" for w in set(re.findall(r"[^\W\d_]+", names))] for names in page.names]
+    for at, tag in enumerate(page.tags):
+        if tag not in PARTS:
+            seen[at] += [f"tag {tag}", f"length {min(own[at], 1023).bit_length() // 2}", f"links {4 * linked[at] // max(1, whole[at])}"]
+    return seen
 
 
 @dataclass
 class Model:
-    """Log odds of main text for each look, and log chances of a child's state under its parent's."""
+    """Log odds of main text for each look, and log chances of a child's state under its parent's, for
+    other elements and for parts of a line or list."""
 
     odds: dict[str, float]
-    child: tuple[tuple[float, float], tuple[float, float]]
+    child: tuple[tuple[tuple[float, float], tuple[float, float]], ...]
 
     def chances(self, page: Page) -> list[float]:
         """Probability of main text for each element, given the whole page."""
-        up = [[0.0, sum(self.odds.get(x, 0.0) for x in seen)] for seen in looks(page)]
-        sent = [(0.0, 0.0)] * len(up)
+        own, part = [sum(self.odds.get(x, 0.0) for x in seen) for seen in looks(page)], [tag in PARTS for tag in page.tags]
+        up = [[0.0, 0.0 if p else x] for x, p in zip(own, part)]  # the names of a part speak for that part alone
+        sent, under = [(0.0, 0.0)] * len(up), [self.child[p] for p in part]
         for at in range(len(up) - 1, 0, -1):  # from the leaves to the root; children follow their parents
-            sent[at] = tuple(_sum(c[0] + up[at][0], c[1] + up[at][1]) for c in self.child)
+            sent[at] = tuple(_sum(c[0] + up[at][0], c[1] + up[at][1]) for c in under[at])
             for state in (0, 1):
                 up[page.parents[at]][state] += sent[at][state]
         up[0][1] = -1e9  # the page as a whole isn't main text
         for at in range(1, len(up)):  # and back, without what the child itself has said
             a, b = (up[page.parents[at]][state] - sent[at][state] for state in (0, 1))
             for state in (0, 1):
-                up[at][state] += _sum(a + self.child[0][state], b + self.child[1][state])
+                up[at][state] += _sum(a + under[at][0][state], b + under[at][1][state])
+            up[at][1] += own[at] * part[at]
         return [1 / (1 + exp(min(700.0, no - yes))) for no, yes in up]
 
 
@@ -126,12 +139,12 @@ def train(pages: list[str]) -> Model:
     for page in map(parse, pages):
         for at, found in enumerate(looks(page)):
             label = page.labels[at]
-            states[label] += 1
+            states[label] += page.tags[at] not in PARTS  # parts have no tag, length or links to count
             seen[label].update(found)
             if at:
-                children[page.labels[page.parents[at]], label] += 1
+                children[page.tags[at] in PARTS, page.labels[page.parents[at]], label] += 1
     odds = {x: log((seen[1][x] + 0.5) / (states[1] + 1)) - log((seen[0][x] + 0.5) / (states[0] + 1)) for x in seen[0] | seen[1]}
-    child = tuple(tuple(log((children[a, b] + 0.5) / (children[a, 0] + children[a, 1] + 1)) for b in (0, 1)) for a in (0, 1))
+    child = tuple(tuple(tuple(log((children[k, a, b] + 0.5) / (children[k, a, 0] + children[k, a, 1] + 1)) for b in (0, 1)) for a in (0, 1)) for k in (False, True))
     return Model(odds, child)
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import struct
 
 import pytest
@@ -145,6 +146,19 @@ def test_main_text_on_pages_not_trained_on():
     assert extract.main_text("", model) == "" and extract.main_text("<" * 50, model) is not None
 
 
+def test_links_and_subheadings_are_main_text():
+    model, links = extract.train(labelled_pages(extract.TRAINING_PAGES)), " ".join(f'the <a href="/{k}">harbour {k}</a> and' for k in range(30))
+    rows = "".join(f'<li><a href="/{k}">Treaty of year {k}</a></li>' for k in range(12))
+    menu = '<nav><ul><li><a href="/">Home</a></li><li><a href="/a">About</a></li></ul></nav><div class="sidebar"><h3>Popular</h3><p>See <a href="/b">this</a></p></div>'
+    heads = "".join(f"<h{n}>Part {n} <a href='/'>here</a></h{n}><p>{prose(n, 30)}</p>" for n in range(2, 7))
+    for kind in ("article", 'div class="entry-content"', "div"):
+        main = f"<h1>Treaties</h1><p>The <a href='/t'>treaty</a> was signed</p>{heads}<p>{links}</p><h3>More</h3><ul>{rows}</ul><ol>{rows}</ol><p>{prose(8, 40)}</p>"
+        inside = '<div class="ad"><a href="/">Buy</a></div><p>End <span class="ad">Cheap</span></p>'
+        found = extract.main_text(f"<html><body>{menu}<{kind}>{main}{inside}</{kind.split()[0]}><footer><a href='/'>Imprint</a></footer></body></html>", model)
+        expected = [" ".join(re.sub("<[^>]*>", "", x).split()) for x in re.split(r"</?(?:h\d|p|ul|ol|li)>", main)]
+        assert found.split("\n") == [*filter(None, expected), "End"]
+
+
 def test_counts_after_edits_equal_counts_afresh():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], counts.RANKS_FILE), "rb") as file:
         counter = counts.Counter(file.read())
