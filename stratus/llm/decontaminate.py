@@ -7,7 +7,8 @@ once; at each word it knows the longest run ending there that some item also has
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from stratus.sources.tables import read_table
 
 WINDOW_WORDS = 10
 MAX_COVERAGE = 0.5
-CHARS_PER_AUTOMATON = 1_000_000  # bounds what is broadcast; more items mean more automata, one after the other
+CHARS_PER_AUTOMATON = 1_000_000  # bounds what is broadcast; more items mean more automata
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _AS_WORDS = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() and b < 0x80 else 32 for b in range(256))
@@ -116,12 +117,17 @@ def _restored(parts: dict) -> SuffixAutomaton:
     return automaton
 
 
-def _automata(tests: DataFrame, id_col: str, text_col: str, width: int) -> Iterator[SuffixAutomaton]:
+def _blocks(tests: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[str, bytes]]]:
+    """Ids and normal texts of the items, in blocks of bounded size."""
     tests = tests.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).filter("text is not null")
     blocks = 1 + (tests.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_PER_AUTOMATON
     for block in range(blocks):
         rows = tests.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        yield SuffixAutomaton(((r.id or "", normal(r.text.encode()).split()) for r in rows), width)
+        yield [(r.id or "", normal(r.text.encode())) for r in rows]
+
+
+def _built(items: list[tuple[str, bytes]], width: int) -> SuffixAutomaton:
+    return SuffixAutomaton(((name, text.split()) for name, text in items), width)
 
 
 def find_passages(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_col: str = "text", test_id_col: str = "item_id",
@@ -135,8 +141,8 @@ def find_passages(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", tex
     """
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("spans"),
                         F.expr("cast(array() as array<string>)").alias("items"), F.lit(0).cast("long").alias("n_words"))
-    for automaton in _automata(tests, test_id_col, "text", width):
-        found = found.mapInArrow(_scanner(_shared(docs.sparkSession, automaton)), found.schema)
+    for items in _blocks(tests, test_id_col, "text"):
+        found = found.mapInArrow(_scanner(_shared(docs.sparkSession, _built(items, width))), found.schema)
     return found.select("id", "n_words", "spans", "items")
 
 
@@ -167,45 +173,57 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def cut(text: str, automaton: SuffixAutomaton, max_coverage: float = MAX_COVERAGE) -> str | None:
-    """``text`` without the matched spans, or None where they cover more than ``max_coverage`` of its
-    words. What a cut brings together is looked at again, until nothing is found."""
-    data, total, gone = text.encode(), None, 0
-    while True:
-        low = normal(data)
-        places = [m.span() for m in WORD.finditer(low)]
-        total = len(places) if total is None else total
-        spans, _ = automaton.matches([low[a:b] for a, b in places])
-        gone += sum(b - a for a, b in spans)
-        if not spans:
-            return data.decode()
-        if gone > max_coverage * total:
-            return None
-        keep, at = [], 0
-        for a, b in spans:
-            keep.append(data[at:places[a][0]])
-            at = places[b - 1][1]
-        data = b"".join([*keep, data[at:]])
+def cut(texts: list[str | None], automata: Callable[[], Iterable[SuffixAutomaton]], max_coverage: float = MAX_COVERAGE) -> list[str | None]:
+    """``texts`` without the spans that any of the automata match, or None where those cover more than
+    ``max_coverage`` of a text's words. What a cut brings together is looked at again by all of them,
+    until nothing is found. ``automata`` gives them anew for each look, so one at a time is enough."""
+    texts, left = list(texts), {k: t.encode() for k, t in enumerate(texts) if t is not None}
+    total, gone = {}, Counter()
+    while left:
+        found = {k: [] for k in left}
+        for automaton in automata():
+            for k, data in left.items():
+                words = normal(data).split()
+                total.setdefault(k, len(words))
+                found[k] += automaton.matches(words)[0]
+        for k, spans in found.items():
+            data, spans = left.pop(k), merged(spans)
+            gone[k] += sum(b - a for a, b in spans)
+            if spans and gone[k] <= max_coverage * total[k]:
+                left[k] = _without(data, spans)
+            elif gone[k]:
+                texts[k] = None if spans else data.decode()
+    return texts
+
+
+def _without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """``data`` without the words in ``spans`` and what stands between them."""
+    places, keep, at = [m.span() for m in WORD.finditer(normal(data))], [], 0
+    for a, b in spans:
+        keep.append(data[at:places[a][0]])
+        at = places[b - 1][1]
+    return b"".join([*keep, data[at:]])
 
 
 def remove_passages(docs: DataFrame, tests: DataFrame, text_col: str = "text", width: int = WINDOW_WORDS, max_coverage: float = MAX_COVERAGE) -> DataFrame:
     """``docs`` with test passages cut out of their texts. A document with more than ``max_coverage`` of
-    its words in them goes; null texts and all other columns stay as they are."""
+    its words in them goes; null texts and all other columns stay as they are.
+
+    The result is the same for any number of blocks of items. Workers get the items' texts and build one
+    automaton at a time from them, for each batch of documents.
+    """
     at = docs.columns.index(text_col)
+    shared = [docs.sparkSession.sparkContext.broadcast(items) for items in _blocks(tests, "item_id", "text")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        only = _built(shared[0].value, width) if len(shared) == 1 else None
+        for batch in batches:
+            texts = cut(batch.column(at).to_pylist(), lambda: [only] if only else (_built(items.value, width) for items in shared), max_coverage)
+            stays = pa.array([t is not None or not old.is_valid for t, old in zip(texts, batch.column(at))], pa.bool_())
+            columns = [pa.array(texts, batch.schema[k].type) if k == at else c for k, c in enumerate(batch.columns)]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(stays)
 
-    def cutter(shared):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            automaton = _restored(shared.value)
-            for batch in batches:
-                texts = [None if t is None else cut(t, automaton, max_coverage) for t in batch.column(at).to_pylist()]
-                stays = pa.array([t is not None or not old.is_valid for t, old in zip(texts, batch.column(at))], pa.bool_())
-                columns = [pa.array(texts, batch.schema[k].type) if k == at else c for k, c in enumerate(batch.columns)]
-                yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(stays)
-        return run
-
-    for automaton in _automata(tests, "item_id", "text", width):
-        docs = docs.mapInArrow(cutter(_shared(docs.sparkSession, automaton)), docs.schema)
-    return docs
+    return docs.mapInArrow(run, docs.schema)
 
 
 def run_benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,6 +90,22 @@ def test_passages_of_test_items(spark, docs):
     assert decontaminate.remove_passages(docs, tests.limit(0)).exceptAll(docs).count() == 0
 
 
+def test_passages_go_whatever_the_number_of_automata(spark, monkeypatch):
+    def own(name, n):
+        return [f"{name}{k}" for k in range(n)]
+
+    items = {f"{kind}{k}": own(f"{kind}{k}x", 12) for k in range(8) for kind in "ab"}
+    tests = spark.createDataFrame([(name, " ".join(words)) for name, words in items.items()], "item_id string, text string")
+    listing = [w for k in range(6) for w in [*items[f"a{k}"], *own(f"gap{k}x", 8)]]  # 60% in items, 10% in each
+    nested = [w for k in range(8) for w in [*items[f"a{k}"][:6], *items[f"b{k}"], *items[f"a{k}"][6:], *own(f"gap{k}x", 40)]]
+    docs = spark.createDataFrame([(0, " ".join(listing)), (1, " ".join(nested)), (2, None)], "doc_id long, text string")
+    for size in (1_000_000, 100):
+        monkeypatch.setattr(decontaminate, "CHARS_PER_AUTOMATON", size)
+        found = {r.doc_id: r.text for r in decontaminate.remove_passages(docs, tests).collect()}
+        assert set(found) == {1, 2} and found[2] is None
+        assert found[1].split() == [w for k in range(8) for w in own(f"gap{k}x", 40)]
+
+
 def test_later_copies_of_line_runs_go(spark):
     run = [prose(k, 20) for k in range(10, 14)]
     texts = ["\n".join(["start", *run, "end"]), "\n".join(["other", "", *run, "end"]), run[0], None, "", "end"]
