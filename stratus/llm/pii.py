@@ -25,15 +25,31 @@ ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя
 FEMALE = ["Anna", "Clara", "Elena", "Emma", "Ines", "Julia", "Laura", "Maria", "Nina", "Sofia", "Анна", "Елена", "Мария", "Ольга"]
 MALE = ["Adam", "Bruno", "Daniel", "David", "Felix", "Hugo", "Jonas", "Lucas", "Oscar", "Paul", "Борис", "Иван", "Олег", "Павел"]
 
-ENTITY = re.compile(r"""
+KEY_START = r"(?:AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|xox[a-z]-|[prs]k_(?:live|test)_|sk-|eyJ)"
+COUNTRY = re.compile(r"\+(?:\d{1,3}(?=\D)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+ENTITY = re.compile(rf"""
     (?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
-  | (?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))
-  | (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
-  | (?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))
-  | (?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\d))
-  | (?P<person>(?<!\w)(?:(?P<she>Mrs\.?|Ms\.?|Frau|Mme|Señora|Sra\.|г-жа)|(?P<he>Mr\.?|Herr|Señor|Sr\.|г-н))[ ](?P<name>[^\W\d_]+(?:[ ][^\W\d_]*[^\W\d_a-zа-я][^\W\d_]*)?))
+  | (?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{{32,}}|[0-9A-F]{{32,}})(?![0-9A-Za-z]))
+  | (?P<token>(?<![0-9A-Za-z_]){KEY_START}[\w-]{{16,}}(?:\.[\w-]+)*
+      | (?<=PRIVATE[ ]KEY-----)(?:[^-]{{20,}}(?=-----END)|\s*(?:[0-9A-Za-z+/=]{{40,}}\s*)+))
+  | (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
+  | (?P<ipv6>(?<![\w:.])(?:(?:[0-9A-Fa-f]{{1,4}}:){{7}}[0-9A-Fa-f]{{1,4}}
+      | (?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{{1,4}}:){{1,7}}(?::[0-9A-Fa-f]{{1,4}}){{1,7}}|(?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{{1,4}}:){{2,7}}:)(?![\w:]))
+  | (?P<card>(?<!\d)\d(?:[ -]?\d){{12,18}}(?!\d))
+  | (?P<phone>(?<![\w+])(?:
+        (?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]\d{{3,4}}[ .-]\d{{3,4}}(?![ .-]?\d)  # 415-555-0123
+      | (?:\+|00)[1-9]\d{{7,13}}                                                         # +14155550123
+      | (?:\+|00[1-9])(?:[ ./()-]{{0,3}}\d){{7,14}}                                        # +33 6 12 34 56 78
+      | (?!\d\d?[./-]\d\d?[./-]\d{{4}}(?!\d))\(?0[1-9](?:[ ./()-]{{0,2}}\d){{7,10}}          # 030 901820, but no date
+      | \(\d{{3}}\)[ ]?\d{{3}}[ .-]?\d{{4}}                                                # (415)555-0123
+      | [6-9]\d\d(?:[ .-]\d\d){{3}}                                                      # 612 34 56 78
+      | 8[ -]?\(?\d{{3}}\)?[ -]?\d{{3}}[ -]\d\d[ -]\d\d                                    # 8 (495) 123-45-67
+      | (?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]\d{{3,4}}[ .-]\d{{3,4}})(?!\d))
+  | (?P<person>(?<!\w)(?:(?P<she>Mrs\.?|Ms\.?|Miss|Frau|Mme|Madame|Señora|Sra\.|г-жа)|(?P<he>Mr\.?|Herrn?|Monsieur|Señor|Sr\.|г-н)|(?:Dr|Prof)\.)[ ](?:(?:Dr|Prof)\.[ ])*
+      (?P<name>[^\W\d_]+(?:[-'’](?=[^\W\d_a-zа-я])[^\W\d_]+)*(?:[ ][^\W\d_]*[^\W\d_a-zа-я][^\W\d_]*(?:[-'’](?=[^\W\d_a-zа-я])[^\W\d_]+)*)?))
 """, re.VERBOSE)
-HINT = re.compile(r"[\d@]|(?:Mr|Ms|Mme|Frau|Herr|Señor|Sra?\.|г-)")
+KINDS = ("email", "secret", "token", "ip", "ipv6", "card", "phone", "person")
+HINT = re.compile(rf"[\d@]|(?:M[rs]|Miss|Mme|Madame|Monsieur|Frau|Herr|Señor|Sra?\.|г-|Dr\.|Prof\.)|PRIVATE KEY|{KEY_START}")
 
 
 def mapped(values: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
@@ -99,30 +115,63 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         return _until(lambda x: x != text, lambda x: _card(x, key), text)
     if kind == "ip":
         return _ip(text, key)
-    if kind == "secret":
+    if kind in ("secret", "ipv6"):
         return text_like(text, key, kind, ["0123456789abcdef"])
+    if kind == "token":
+        start = re.match(f"{KEY_START}?", text)[0]
+        return start + text_like(text[len(start):], key, kind + start, ["0123456789", "abcdefghijklmnopqrstuvwxyz"])
     if kind == "email":
         start, dot, top = text.rpartition(".")
         return text_like(start, key, kind) + dot + top
-    code = re.match(r"\+\d{1,3}(?=\D)", text)
+    code = COUNTRY.match(text)
     kept = code.end() if code else 0
     return text[:kept] + text_like(text[kept:], key, "phone" + text[:kept])
 
 
+def _names(persons: list[re.Match], key: bytes) -> dict[str, str]:
+    """A surrogate for each word of the persons' names; full names, which tell given from family names, first."""
+    names: dict[str, str] = {}
+    for match in sorted(persons, key=lambda m: " " not in m["name"]):
+        name = match["name"]
+        female = bool(match["she"]) or not match["he"] and name.split()[0] in FEMALE
+        for old, new in zip(reversed(name.split(" ")), reversed(_person(name, female, key).split(" "))):
+            names.setdefault(old, new)
+    return names
+
+
 def replaced(text: str, key: bytes, known: dict[tuple[str, str], str]) -> tuple[str, int]:
-    """``text`` with surrogates, and how many; ``known`` keeps those already worked out."""
+    """``text`` with surrogates, and how many; ``known`` keeps those already worked out.
+
+    A person is found by a title before the name. All other mentions of that name in the text, in full or
+    in part, get the same surrogate.
+    """
     if not HINT.search(text):
         return text, 0
-
-    def new(match: re.Match) -> str:
-        whole = match[0]
-        kind = next(k for k in ("email", "secret", "ip", "card", "phone", "person") if match[k])
-        if (kind, whole) not in known:
-            known[kind, whole] = (whole[:match.start("name") - match.start()] + _person(match["name"], bool(match["she"]), key)
-                                  if kind == "person" else surrogate(kind, whole, key))
-        return known[kind, whole]
-
-    return ENTITY.subn(new, text)
+    found = list(ENTITY.finditer(text))
+    names = _names([m for m in found if m["person"]], key)
+    words = "|".join(re.escape(w) for w in sorted(names, key=len, reverse=True) if len(w) > 1 and w[0].isupper())
+    mention = re.compile(rf"(?<!\w)(?:{words})(?:[ ](?:{words}))*(?!\w)") if words else None
+
+    def renamed(match: re.Match | str) -> str:
+        return " ".join(names[w] for w in (match if isinstance(match, str) else match[0]).split(" "))
+
+    parts, at, n = [], 0, len(found)
+    for match in [*found, None]:
+        between = text[at:match.start() if match else len(text)]
+        if mention:
+            between, more = mention.subn(renamed, between)
+            n += more
+        parts.append(between)
+        if match:
+            whole, at = match[0], match.end()
+            kind = next(k for k in KINDS if match[k])
+            if kind == "person":
+                parts.append(whole[:match.start("name") - match.start()] + renamed(match["name"]))
+                continue
+            if (kind, whole) not in known:
+                known[kind, whole] = surrogate(kind, whole, key)
+            parts.append(known[kind, whole])
+    return "".join(parts), n
 
 
 def with_surrogates(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:

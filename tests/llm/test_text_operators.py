@@ -151,6 +151,31 @@ def test_surrogates_are_consistent_and_distinct():
     assert pii.replaced("", key, known) == ("", 0)
 
 
+def test_common_forms_of_personal_data_are_found():
+    """The phone numbers, addresses, keys and persons here are made up."""
+    key = b"k" * 32
+    forms = ["+14155550123", "+33 6 12 34 56 78", "+49 30 901820", "06 12 34 56 78", "030 901820", "(030) 901820", "0612345678", "(415)555-0123", "415-555-0123", "+1 (415) 555-0123",
+             "612 34 56 78", "8 (495) 123-45-67", "+7 495 123-45-67", "0044 20 7946 0958", "+49 (0) 170 5550199", "2001:db8::8a2e:370:7334", "2001:0db8:0000:0000:0000:8a2e:0370:7334", "fe80::1",
+             "AKIA" + "Q7" * 8, "ghp_" + "aB3" * 12, "sk-" + "x9Y" * 12, "xoxb-" + "12ab-" * 5 + "z", "eyJ" + "hb1" * 8 + ".eyJ" + "c2X" * 8 + ".s1-g"]
+    for form in forms:
+        new, n = pii.replaced(f"Use {form}, please", key, {})
+        assert n == 1 and form not in new and len(new) == len(form) + 12 and new.startswith("Use ") and new.endswith(", please"), (form, new)
+    body = "MIIB" + "a1B2" * 15
+    new, n = pii.replaced(f"-----BEGIN RSA PRIVATE KEY-----\n{body}\nab==\n-----END RSA PRIVATE KEY-----\nText after it stays as it was, all of it.", key, {})
+    assert n == 1 and body not in new and new.endswith("-----END RSA PRIVATE KEY-----\nText after it stays as it was, all of it.")
+    for plain in ("on 01.02.2024 at 12:30:45", "std::vector and a::b", "from 1990-2000, 3.14159 or 0.123456789", "12 000 people", "2024-01-02 10:20:30"):
+        assert pii.replaced(plain, key, {}) == (plain, 0)
+
+
+def test_a_person_has_one_surrogate_in_a_text():
+    """The persons here are made up."""
+    new, n = pii.replaced("Smith came. Mr. Paul Smith spoke; Paul Smith and Smith's dog left. Mr. Smith, or Paul, met Frau Dr. Weber-Kohl. Weber-Kohl knows a smith.", b"k" * 32, {})
+    given, family = new.split()[3:5]
+    other = new.split("Frau Dr. ")[1].split(".")[0]
+    assert n == 8 and not {given, family, other} & {"Paul", "Smith", "Weber-Kohl"}
+    assert new == f"{family} came. Mr. {given} {family} spoke; {given} {family} and {family}'s dog left. Mr. {family}, or {given}, met Frau Dr. {other}. {other} knows a smith."
+
+
 def test_main_text_on_pages_not_trained_on():
     model, right, total = extract.train(labelled_pages(extract.TRAINING_PAGES)), 0, 0
     for page in map(extract.parse, labelled_pages(200, seed=1)):
