@@ -87,9 +87,10 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def without_later_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with all but the first copy of every repeated run of lines deleted, and a last column
-    ``n_removed_lines``.
+    """``docs`` with all but the first copy of every repeated run of lines that holds ``min_words`` words or
+    more deleted, and a last column ``n_removed_lines``.
 
+    Shorter runs stay however often they occur, so that clean documents keep short lines they share.
     Lines are compared without the white space around them; those without a word stay and don't
     break a run. Null and empty texts and rows without an id stay as they are; rows that share an id
     lose lines together. Every line's text stays somewhere.
@@ -124,5 +125,5 @@ def without(text: str, drop: set[int]) -> tuple[str, int]:
 
 
 def run_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without later copies of repeated line runs."""
+    """Every document without later copies of repeated line runs of ``MIN_WORDS`` words or more."""
     return without_later_copies(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
