@@ -51,13 +51,22 @@ def format_chats(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
 
     first = F.struct(F.array(F.col("fixed")).alias("starts"), F.when(F.col("fixed") == 1, F.col("t")[0].tokens).otherwise(F.lit(0)).cast("long").alias("base"))
     spans = F.aggregate(F.expr("slice(t, fixed + 1, size(t))"), first, next_turn).starts
-    windows = (chats.withColumn("room", room).withColumn("starts", spans)
-               .select("conv_id", "t", "fixed", "starts", F.posexplode("starts").alias("window", "start")))
-    known = F.expr("slice(t, fixed + 1, start - fixed)")
-    windows = (windows.withColumn("end", F.coalesce(F.get("starts", F.col("window") + 1), F.size("t")))
-               .withColumn("before", F.when(F.col("start") > 0, F.get("t", F.col("start") - 1).upto).otherwise(0))
-               .withColumn("n_history", F.size(F.filter(known, lambda x: F.col("before") - x.upto + x.tokens <= history)))
-               .withColumn("shown", F.expr("concat(slice(t, 1, fixed), slice(t, start - n_history + 1, end - start + n_history))")))
+
+    def told_again(start: Column) -> Column:
+        before = F.get("t", start - 1).upto
+        return F.size(F.filter(F.slice("t", F.col("fixed") + 1, start - F.col("fixed")), lambda x: before - x.upto + x.tokens <= history))
+
+    def window(start: Column, at: Column) -> Column:
+        end = F.coalesce(F.get("starts", at + 1), F.size("t"))
+        return F.struct(at.alias("window"), start.alias("start"), told_again(start).alias("n_history"), end.alias("end"))
+
+    # Only its own turns go into a window's row, never the whole conversation.
+    cut = chats.withColumn("room", room).withColumn("starts", spans).withColumn("cuts", F.transform("starts", window))
+    shown = F.transform("cuts", lambda w: F.struct(
+        w.window.alias("window"), w.start.alias("start"), w.n_history.alias("n_history"), F.col("fixed").alias("fixed"),
+        F.concat(F.slice("t", F.lit(1), F.col("fixed")), F.slice("t", w.start - w.n_history + 1, w.end - w.start + w.n_history)).alias("shown")))
+    # There is a window at least; the plain explode would work everything out twice to make sure.
+    windows = cut.select("conv_id", shown.alias("windows")).select("conv_id", F.explode_outer("windows").alias("w")).select("conv_id", "w.*")
     pieces = F.transform("shown", lambda x: F.struct(x.at.alias("at"), x.role.alias("role"), _head(x.role).alias("head"), escaped(x.text).alias("body")))
     windows = windows.withColumn("pieces", pieces)
 

@@ -24,7 +24,7 @@ from stratus.sources.tables import read_table
 
 TRAINING_PAGES = 600
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z) | <(?P<raw>script|style|template|noscript|textarea|select|svg|title|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)> | <[!?/a-z][^>]*(?:>|\Z) | (?P<text>[^<]+|<)""", re.X | re.S | re.I)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)> | <[!?/a-z][^>]*(?:>|\Z) | (?P<text>[^<]+|<)""", re.X | re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 LABEL = re.compile(r'data-main="([01])"')
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())

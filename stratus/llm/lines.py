@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.storage import stored
+from stratus.llm.storage import free_name, stored
 from stratus.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -88,7 +88,7 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 def without_later_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with all but the first copy of every repeated run of lines that holds ``min_words`` words or
-    more deleted, and a last column ``n_removed_lines``.
+    more deleted, and a last column ``n_removed_lines``, in place of any of that name.
 
     Shorter runs stay however often they occur, so that clean documents keep short lines they share.
     Lines are compared without the white space around them; those without a word stay and don't
@@ -96,8 +96,10 @@ def without_later_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lose lines together. Every line's text stays somewhere.
     """
     copies = later_copies(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), min_words)
-    cuts = copies.groupBy("id").agg(F.collect_set(F.struct("at", "length")).alias("cut")).select(F.col("id").alias("cut_id"), "cut")
-    joined = docs.join(cuts, F.col(id_col) == F.col("cut_id"), "left").drop("cut_id")
+    docs = docs.drop("n_removed_lines")
+    cut_id, cut = free_name("cut_id", docs.columns), free_name("cut", docs.columns)
+    cuts = copies.groupBy("id").agg(F.collect_set(F.struct("at", "length")).alias(cut)).withColumnRenamed("id", cut_id)
+    joined = docs.join(cuts, F.col(id_col) == F.col(cut_id), "left").drop(cut_id)
     at, names = docs.columns.index(text_col), [*docs.columns, "n_removed_lines"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

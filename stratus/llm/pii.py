@@ -1,17 +1,21 @@
 """Keyed surrogates for personal data: same kind, same look, one for each value.
 
 A value's digits and letters are changed by a keyed one-to-one mapping over all strings of its form.
-So the same value always gets the same surrogate, in every document, and two values never share one.
-Where a form has values that mean nothing, such as a mapped value equal to its source, the mapping is
-applied again until it leaves them, which keeps it one-to-one.
+So the same value always gets the same surrogate, in every document, two values never share one, and none
+keeps its own. Where a form has values that mean nothing, the mapping is applied again until it leaves
+them, which keeps it one-to-one.
 """
 
 from __future__ import annotations
 
 import re
 import secrets
+from array import array
 from collections.abc import Callable, Iterator
-from hashlib import blake2b
+from functools import lru_cache
+from hashlib import blake2b, shake_128
+from operator import add, mod, sub
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +25,7 @@ from stratus.sources.tables import read_table
 
 KEY_CONF = "spark.stratus.surrogateKey"
 ROUNDS = 8
-ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "äöüáéíóúàèêâîôû", "ñçß"]
+ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "äöüáéíóúàèêâîôû", "ñç"]
 FEMALE = ["Anna", "Clara", "Elena", "Emma", "Ines", "Julia", "Laura", "Maria", "Nina", "Sofia", "Анна", "Елена", "Мария", "Ольга"]
 MALE = ["Adam", "Bruno", "Daniel", "David", "Felix", "Hugo", "Jonas", "Lucas", "Oscar", "Paul", "Борис", "Иван", "Олег", "Павел"]
 
@@ -52,18 +56,28 @@ KINDS = ("email", "secret", "token", "ip", "ipv6", "card", "phone", "person")
 HINT = re.compile(rf"[\d@]|(?:M[rs]|Miss|Mme|Madame|Monsieur|Frau|Herr|Señor|Sra?\.|г-|Dr\.|Prof\.)|PRIVATE KEY|{KEY_START}")
 
 
-def mapped(values: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
-    """A keyed one-to-one mapping of ``values``, each below its ``sizes``: in turn, every other value is
-    shifted by an amount that depends on the rest."""
-    values, form = list(values), ",".join(map(str, sizes))
-    for turn in range(ROUNDS):
-        rest = ",".join(map(str, values[1 - turn % 2::2]))
-        for at in range(turn % 2, len(values), 2):
-            shift = blake2b(f"{kind}|{turn}|{at}|{form}|{rest}".encode(), key=key, digest_size=8).digest()
-            values[at] = (values[at] + int.from_bytes(shift)) % sizes[at]
+def _shifted(values: list[int], sizes: list[int], key: bytes, kind: str, back: bool = False) -> list[int]:
+    """Keyed rounds over ``values``, or the same ``back``: in turn, every other value is shifted by an amount that
+    depends on the rest."""
+    values, form, step = list(values), array("I", sizes).tobytes(), sub if back else add
+    for turn in reversed(range(ROUNDS)) if back else range(ROUNDS):
+        own, rest = values[turn % 2::2], array("I", values[1 - turn % 2::2]).tobytes()
+        shifts = array("I", shake_128(b"|".join([key, kind.encode(), b"%d" % turn, form, rest])).digest(4 * len(own)))
+        values[turn % 2::2] = map(mod, map(step, own, shifts), sizes[turn % 2::2])
     return values
 
 
+def mapped(values: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
+    """A keyed one-to-one mapping of ``values``, each below its ``sizes``, that leaves none as they were: one step
+    forward in an order that only the key tells."""
+    hidden = _shifted(values, sizes, key, kind)
+    for at, size in enumerate(sizes):
+        hidden[at] = (hidden[at] + 1) % size
+        if hidden[at]:
+            break
+    return _shifted(hidden, sizes, key, kind, back=True)
+
+
 def _until(good: Callable[[str], bool], step: Callable[[str], str], value: str) -> str:
     """``step`` again and again until the result is ``good`` or the circle closes."""
     found = step(value)
@@ -72,12 +86,30 @@ def _until(good: Callable[[str], bool], step: Callable[[str], str], value: str)
     return found
 
 
-def text_like(text: str, key: bytes, kind: str, letters: list[str] = ALPHABETS) -> str:
-    """Letters and digits changed within their alphabet; case, marks and other characters stay."""
-    places = [(at, a, a.index(c)) for at, c in enumerate(text.lower()[:len(text)]) for a in letters if c in a]
+def _kind(letter: str) -> tuple[str, bool]:
+    """Letters of a kind can stand for each other in upper case, too, or have none."""
+    return category(letter), letter.upper() != letter and letter.upper().lower() == letter
+
+
+@lru_cache(maxsize=None)
+def _letters_like(letter: str) -> str:
+    """The listed alphabet of a letter or digit in lower case, or letters of its kind next to it in Unicode, so that
+    a name stays in its script; empty for other characters."""
+    listed = next((a for a in ALPHABETS if letter in a), "")
+    if listed or not letter.isalpha():
+        return listed
+    start = ord(letter) // 64 * 64
+    return "".join(c for c in map(chr, range(start, start + 64)) if _kind(c) == _kind(letter) and not any(c in a for a in ALPHABETS))
+
+
+def text_like(text: str, key: bytes, kind: str, letters: str = "") -> str:
+    """Letters and digits changed within their alphabet, or within ``letters``; case, marks and other characters stay."""
+    low = [c.lower() if len(c.lower()) == 1 else c for c in text]
+    alphabets = [letters * (c in letters) if letters else _letters_like(c) for c in low]
+    places = [at for at, a in enumerate(alphabets) if a]
     out = list(text)
-    for (at, alphabet, _), value in zip(places, mapped([p[2] for p in places], [len(p[1]) for p in places], key, kind)):
-        out[at] = alphabet[value].upper() if text[at].isupper() else alphabet[value]
+    for at, value in zip(places, mapped([alphabets[at].index(low[at]) for at in places], [len(alphabets[at]) for at in places], key, kind)):
+        out[at] = alphabets[at][value].upper() if text[at] != low[at] else alphabets[at][value]
     return "".join(out)
 
 
@@ -104,28 +136,28 @@ def _person(name: str, female: bool, key: bytes) -> str:
     given, _, family = name.rpartition(" ")
     known = [n for n in (FEMALE if female else MALE) if n.isascii() == given.isascii()]
     if given in known:
-        given = known[(known.index(given) + int.from_bytes(blake2b(b"given", key=key, digest_size=8).digest())) % len(known)]
+        given = known[(known.index(given) + 1 + int.from_bytes(shake_128(key + b"given").digest(8)) % (len(known) - 1)) % len(known)]
     elif given:
-        given = _until(lambda n: n not in known, lambda n: text_like(n[:-1], key, "given") + n[-1], given)
+        given = _until(lambda n: n not in known, lambda n: text_like(n[:-1] or n, key, "given") + n[-1] * (len(n) > 1), given)
     return f"{given} {text_like(family, key, 'family')}".strip()
 
 
 def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "card":
-        return _until(lambda x: x != text, lambda x: _card(x, key), text)
+        return _card(text, key)
     if kind == "ip":
         return _ip(text, key)
     if kind in ("secret", "ipv6"):
-        return text_like(text, key, kind, ["0123456789abcdef"])
+        return text_like(text, key, kind, "0123456789abcdef")
     if kind == "token":
         start = re.match(f"{KEY_START}?", text)[0]
-        return start + text_like(text[len(start):], key, kind + start, ["0123456789", "abcdefghijklmnopqrstuvwxyz"])
+        return start + text_like(text[len(start):], key, kind + start)
     if kind == "email":
         start, dot, top = text.rpartition(".")
         return text_like(start, key, kind) + dot + top
     code = COUNTRY.match(text)
     kept = code.end() if code else 0
-    return text[:kept] + text_like(text[kept:], key, "phone" + text[:kept])
+    return text[:kept] + text_like(text[kept:], key, "phone")
 
 
 def _names(persons: list[re.Match], key: bytes) -> dict[str, str]:
@@ -175,8 +207,10 @@ def replaced(text: str, key: bytes, known: dict[tuple[str, str], str]) -> tuple[
 
 
 def with_surrogates(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
-    """``docs`` with surrogates in ``text_col`` and a last column ``n_entities``; null texts stay null with
-    0 entities. Whoever has ``key`` can repeat the mapping on other tables, so it is kept as a secret."""
+    """``docs`` with surrogates in ``text_col`` and a last column ``n_entities``, in place of any of that name. Null
+    texts stay null with 0 entities, repeated rows get the same surrogates, and texts of any length are
+    searched as a whole. Whoever has ``key`` can repeat the mapping on other tables, so it is kept as a secret."""
+    docs = docs.drop("n_entities")
     at, names = docs.columns.index(text_col), [*docs.columns, "n_entities"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

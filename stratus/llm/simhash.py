@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components
-from stratus.llm.storage import stored
+from stratus.llm.storage import free_name, stored
 from stratus.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -90,7 +90,8 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, segments: in
 
     keys = [F.struct(F.lit(start * len(masks) + k).alias("chain"), turned(start).bitwiseAND(F.lit(_signed(mask))).alias("part"), turned(start).alias("turned"))
             for start in range(segments) for k, mask in enumerate(masks)]
-    buckets = (prints.select(F.explode(F.array(*keys)).alias("k")).select("k.*")
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))  # each print makes many keys
+    buckets = (spread.select(F.explode(F.array(*keys)).alias("k")).select("k.*")
                .groupBy("chain", "part").agg(F.collect_list("turned").alias("members")).filter(F.size("members") > 1))
 
     def ties(members: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -140,8 +141,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_one_of_each(docs: DataFrame, width: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` without near-duplicates: of each component the document with the smallest ``doc_id``
     stays. Rows that share a ``doc_id`` are one document; rows without one all stay."""
-    first = near_duplicates(docs, width=width, max_distance=max_distance).filter("id = component_id").select(F.col("id").alias("kept")).distinct()
-    with_id = docs.filter("doc_id is not null").join(first, F.col("doc_id") == F.col("kept"), "left_semi")
+    first = near_duplicates(docs, width=width, max_distance=max_distance).filter("id = component_id")
+    kept = free_name("kept", docs.columns)
+    with_id = docs.filter("doc_id is not null").join(first.select(F.col("id").alias(kept)).distinct(), F.col("doc_id") == F.col(kept), "left_semi")
     return with_id.unionAll(docs.filter("doc_id is null"))
 
 

@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stratus.session import checkpoint_root, run_label
 
 
+def free_name(name: str, columns: list[str]) -> str:
+    """``name``, with underscores added until none of ``columns`` has it, whatever its case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path of its own, not yet made, in the folder that driver and executors share."""
     return f"{checkpoint_root(spark)}/{run_label(name)}"

@@ -176,6 +176,37 @@ def test_a_person_has_one_surrogate_in_a_text():
     assert new == f"{family} came. Mr. {given} {family} spoke; {given} {family} and {family}'s dog left. Mr. {family}, or {given}, met Frau Dr. {other}. {other} knows a smith."
 
 
+def test_no_detected_value_stays_as_it_was():
+    """The names, numbers and addresses here are made up."""
+    forms = ["Mr. Paul Smith", "Ms. 王伟", "Mr. Παπαδόπουλος", "Frau Анна Петрова", "Mr. Łukasz Żółć", "Dr. A Bo", "Use 10.0.0.7", "Use 555-0123-0199", "Use jo@b.org"]
+    for k in range(300):
+        for form in forms:
+            new, n = pii.replaced(form, k.to_bytes(32), {})
+            assert n == 1 and not set(new.split()[1:]) & set(form.split()[1:]), (form, new)
+    one, other = (pii.replaced(x, b"k" * 32, {})[0] for x in ("415 555 0123", "+1 415 555 0123"))
+    assert other == "+1 " + one
+    assert pii.replaced("0a1b" * 50_000, b"k" * 32, {})[1] == 1
+
+
+def test_columns_named_like_those_of_the_operators(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
+    own = ["kept", "Cut", "cut_id", "n_removed_lines", "n_entities", "ids", "decoded", "id", "fingerprint"]
+    run = "\n".join(prose(k, 30) for k in range(3))
+    docs = spark.createDataFrame([(k, t, *own) for k, t in enumerate([run, run, "Mail jo@b.org", None])], ["doc_id", "text", *own])
+    assert sorted(simhash.keep_one_of_each(docs).collect()) == sorted(docs.filter("doc_id <> 1").collect())
+    cleaned = lines.without_later_copies(docs)
+    assert cleaned.drop("n_removed_lines").columns == docs.drop("n_removed_lines").columns and {r.doc_id: r.n_removed_lines for r in cleaned.collect()} == {0: 0, 1: 3, 2: 0, 3: 0}
+    assert {r.doc_id: r.n_entities for r in pii.with_surrogates(docs, b"k" * 32).collect()} == {0: 0, 1: 0, 2: 1, 3: 0}
+    assert {r.doc_id: (r.kept, len(r.ids) > 0, len(r.decoded) > 0) for r in bpe.decode(bpe.encode(docs, path), path).collect()} == {k: ("kept", k < 3, k < 3) for k in range(4)}
+
+
+def test_long_conversations_and_tags(spark):
+    turns = spark.range(4000).selectExpr("1L as conv_id", "cast(id as int) as turn", "if(id % 2 = 0, 'user', 'assistant') as role", "repeat('word ', 400) as text")
+    read = chat.read_chats(chat.format_chats(turns)).first()
+    assert len(read.turns) == 4000 and len(read.learned) == 2000 * 2000
+    assert extract.parse("<" + "a" * 300_000).texts is not None
+
+
 def test_main_text_on_pages_not_trained_on():
     model, right, total = extract.train(labelled_pages(extract.TRAINING_PAGES)), 0, 0
     for page in map(extract.parse, labelled_pages(200, seed=1)):
