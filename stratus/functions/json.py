@@ -17,16 +17,33 @@ def parse(body: Column, ddl: str) -> Column:
     return F.from_json(body, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
-def is_json_object(body: Column) -> Column:
-    """True when ``body`` is one JSON object and nothing else.
+def as_only_element(body: Column) -> Column:
+    """``body`` parsed strictly, as the element of an array; null where that can't be done.
 
-    ``from_json`` forgives text after the object and single quotes, so the body is judged as the only
-    element of an array by the strict variant parser.
+    Both ``from_json`` and the variant parser forgive text after an object, but not inside an array.
     """
-    only = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+
+
+def is_only_object(body: Column, only: Column) -> Column:
+    """True when ``body``, of which ``only`` is the parsed array, is one JSON object and nothing else."""
     return F.coalesce(body.rlike(r"^\s*\{") & only.isNotNull() & F.try_variant_get(only, "$[1]", "variant").isNull(), F.lit(False))
 
 
+def is_json_object(body: Column) -> Column:
+    return is_only_object(body, as_only_element(body))
+
+
+def text(value: Column) -> Column:
+    """A JSON value read as it is, if it is text; else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def number(value: Column) -> Column:
+    """A double as read from JSON; null where it came from a text such as ``"NaN"``, which the reader takes."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def redact_url(url: Column) -> Column:
     """Remove every ``appid`` query parameter (any case) with one adjoining ``&``."""
     later = F.regexp_replace(url, r"(?i)&appid=[^&#]*", "")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.functions.json import number, text
+
 
 def _epoch(c: Column) -> Column:
     return F.timestamp_seconds(c)
@@ -26,31 +28,31 @@ def current_facts(parsed: DataFrame, doc: str = "doc") -> DataFrame:
     w = F.col("_w")
     return rows.select(
         w["id"].alias("weather_id"),
-        w["main"].alias("weather_main"),
-        w["description"].alias("weather_description"),
-        w["icon"].alias("weather_icon"),
-        d["base"].alias("base"),
+        text(w["main"]).alias("weather_main"),
+        text(w["description"]).alias("weather_description"),
+        text(w["icon"]).alias("weather_icon"),
+        text(d["base"]).alias("base"),
         d["visibility"].alias("visibility"),
         _epoch(d["dt"]).alias("date_unix"),
         d["timezone"].alias("timezone"),
         d["id"].alias("id"),
-        d["name"].alias("name"),
+        text(d["name"]).alias("name"),
         d["cod"].alias("cod"),
-        d["coord"]["lon"].alias("longitude"),
-        d["coord"]["lat"].alias("latitude"),
-        d["main"]["temp"].alias("main_temp"),
-        d["main"]["feels_like"].alias("main_feels_like"),
-        d["main"]["temp_min"].alias("main_temp_min"),
-        d["main"]["temp_max"].alias("main_temp_max"),
+        number(d["coord"]["lon"]).alias("longitude"),
+        number(d["coord"]["lat"]).alias("latitude"),
+        number(d["main"]["temp"]).alias("main_temp"),
+        number(d["main"]["feels_like"]).alias("main_feels_like"),
+        number(d["main"]["temp_min"]).alias("main_temp_min"),
+        number(d["main"]["temp_max"]).alias("main_temp_max"),
         d["main"]["pressure"].alias("main_pressure"),
         d["main"]["humidity"].alias("main_humidity"),
-        d["wind"]["speed"].alias("wind_speed"),
+        number(d["wind"]["speed"]).alias("wind_speed"),
         d["wind"]["deg"].alias("wind_direction"),
-        d["wind"]["gust"].alias("wind_gust"),
+        number(d["wind"]["gust"]).alias("wind_gust"),
         d["clouds"]["all"].alias("clouds_all"),
         d["sys"]["type"].alias("sys_type"),
         d["sys"]["id"].alias("sys_id"),
-        d["sys"]["country"].alias("country"),
+        text(d["sys"]["country"]).alias("country"),
         _epoch(d["sys"]["sunrise"]).alias("sunrise"),
         _epoch(d["sys"]["sunset"]).alias("sunset"),
         F.col("datetime_extracted"),
@@ -68,32 +70,32 @@ def forecast_facts(parsed: DataFrame, doc: str = "doc") -> DataFrame:
     m = s["main"]
     return rows.select(
         w["id"].alias("main_id"),
-        w["main"].alias("weather"),
-        w["description"].alias("main_description"),
-        w["icon"].alias("main_icon"),
+        text(w["main"]).alias("weather"),
+        text(w["description"]).alias("main_description"),
+        text(w["icon"]).alias("main_icon"),
         _epoch(s["dt"]).alias("date_unix"),
-        F.try_to_timestamp(s["dt_txt"], F.lit("yyyy-MM-dd HH:mm:ss")).alias("date_text"),
+        F.try_to_timestamp(text(s["dt_txt"]), F.lit("yyyy-MM-dd HH:mm:ss")).alias("date_text"),
         s["visibility"].alias("visibility"),
-        m["temp"].alias("main_temp"),
-        m["feels_like"].alias("main_feels_like"),
-        m["temp_min"].alias("main_temp_min"),
-        m["temp_max"].alias("main_temp_max"),
+        number(m["temp"]).alias("main_temp"),
+        number(m["feels_like"]).alias("main_feels_like"),
+        number(m["temp_min"]).alias("main_temp_min"),
+        number(m["temp_max"]).alias("main_temp_max"),
         m["pressure"].alias("main_pressure"),
         m["sea_level"].alias("sea_level_pressure"),
         m["grnd_level"].alias("ground_level_pressure"),
         m["humidity"].alias("main_humidity"),
-        m["temp_kf"].alias("main_temp_kf"),
-        s["pop"].alias("precipitation_probability"),
+        number(m["temp_kf"]).alias("main_temp_kf"),
+        number(s["pop"]).alias("precipitation_probability"),
         s["clouds"]["all"].alias("clouds_all"),
-        s["rain"]["3h"].alias("rain_3h"),
-        s["sys"]["pod"].alias("part_of_day"),
-        s["wind"]["speed"].alias("wind_speed"),
+        number(s["rain"]["3h"]).alias("rain_3h"),
+        text(s["sys"]["pod"]).alias("part_of_day"),
+        number(s["wind"]["speed"]).alias("wind_speed"),
         s["wind"]["deg"].alias("wind_direction"),
-        s["wind"]["gust"].alias("wind_gust"),
-        city["name"].alias("city"),
-        city["coord"]["lat"].alias("latitude"),
-        city["coord"]["lon"].alias("longitude"),
-        city["country"].alias("country"),
+        number(s["wind"]["gust"]).alias("wind_gust"),
+        text(city["name"]).alias("city"),
+        number(city["coord"]["lat"]).alias("latitude"),
+        number(city["coord"]["lon"]).alias("longitude"),
+        text(city["country"]).alias("country"),
         city["timezone"].alias("timezone"),
         _epoch(city["sunrise"]).alias("sunrise"),
         _epoch(city["sunset"]).alias("sunset"),

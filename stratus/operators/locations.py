@@ -111,8 +111,32 @@ def ambiguous_location_points(cities: DataFrame) -> DataFrame:
 
 @F.pandas_udf(T.StringType())
 def normalised_name(names: pd.Series) -> pd.Series:
-    """Unicode NFC, outer white space trimmed, inner runs of white space as one space, lower case."""
-    return names.map(lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).split()).lower())
+    """A tidy name under full case folding, in NFC again: spellings that mean one name give one value."""
+    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", _tidy(s).casefold()))
+
+
+def _tidy(name: str) -> str:
+    """Unicode NFC, outer white space trimmed, inner runs of white space as one space."""
+    return " ".join(unicodedata.normalize("NFC", name).split())
+
+
+@F.pandas_udf(T.StringType())
+def tidy_name(names: pd.Series) -> pd.Series:
+    return names.map(lambda s: None if s is None else _tidy(s))
+
+
+def clean_city_list(cities: DataFrame) -> DataFrame:
+    """Each city once: rows with the same four-decimal point and, whatever their case and spacing, the same name
+    are merged under their most frequent spelling, the first by code points on a tie.
+
+    ``source_rows`` counts the rows merged. Different names at a point, and a name at different points, stay apart.
+    """
+    rows = valid_locations(cities).filter(F.col("Name").rlike(r"(?U)\S"))
+    key = ["Latitude", "Longitude", "norm_name"]
+    spellings = rows.select(geo.point_coordinate("Latitude").alias("Latitude"), geo.point_coordinate("Longitude").alias("Longitude"),
+                            normalised_name("Name").alias("norm_name"), tidy_name("Name").alias("Name")).groupBy(*key, "Name").count()
+    best = F.min(F.struct((-F.col("count")).alias("less"), "Name"))
+    return spellings.groupBy(*key).agg(best.alias("best"), F.sum("count").alias("source_rows")).select("best.Name", "Latitude", "Longitude", "source_rows")
 
 
 def location_name_conflicts(cities: DataFrame) -> DataFrame:

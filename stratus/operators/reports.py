@@ -35,9 +35,14 @@ def _with_locations(point_sums: DataFrame, cities: DataFrame) -> DataFrame:
     return point_sums.join(dim, ["point_lon", "point_lat"], "inner")
 
 
-def forecast_daily(cities: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Day/night forecast means per (name, city_coord, date, part_of_day), exactly rounded."""
-    per_point = (
+def _added(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums of several batches as one; the columns that aren't keys are whole numbers, so nothing is lost."""
+    return sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums.columns if c not in keys])
+
+
+def forecast_sums(forecast: DataFrame) -> DataFrame:
+    """Exact sums and counts per map point, date and day part: all that the day/night summary needs of the facts."""
+    return (
         forecast.select(
             F.col("longitude").alias("point_lon"),
             F.col("latitude").alias("point_lat"),
@@ -50,6 +55,16 @@ def forecast_daily(cities: DataFrame, forecast: DataFrame) -> DataFrame:
         .agg(F.sum("t").alias("t_sum"), F.count("t").alias("t_n"),
              F.sum("p").alias("p_sum"), F.count("p").alias("p_n"))
     )
+
+
+def forecast_daily(cities: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Day/night forecast means per (name, city_coord, date, part_of_day), exactly rounded."""
+    return forecast_daily_of(cities, forecast_sums(forecast))
+
+
+def forecast_daily_of(cities: DataFrame, sums: DataFrame) -> DataFrame:
+    """The day/night summary from ``forecast_sums`` of one or several batches."""
+    per_point = _added(sums, ["point_lon", "point_lat", "date", "part_of_day"])
     return _with_locations(per_point, cities).select(
         "city_coord", "name", "date", "part_of_day",
         exact.rounded_mean(F.col("t_sum"), F.col("t_n")).alias("average_temp"),
@@ -57,14 +72,9 @@ def forecast_daily(cities: DataFrame, forecast: DataFrame) -> DataFrame:
     )
 
 
-def forecast_vs_current(cities: DataFrame, current: DataFrame, daily: DataFrame) -> DataFrame:
-    """Observed daily mean per location against the mean of the same name's day/night means.
-
-    ``daily`` is a ``forecast_daily`` result, live or stored.  Its rows join on name and date
-    only, so same-named locations share forecasts; each daily row counts once however many
-    observations meet it, which is why observations are summed per location first.
-    """
-    observed = (
+def observed_sums(current: DataFrame) -> DataFrame:
+    """Exact sums and counts of observed temperature per map point and date."""
+    return (
         current.select(
             F.col("longitude").alias("point_lon"),
             F.col("latitude").alias("point_lat"),
@@ -74,7 +84,21 @@ def forecast_vs_current(cities: DataFrame, current: DataFrame, daily: DataFrame)
         .groupBy("point_lon", "point_lat", "date")
         .agg(F.sum("t").alias("c_sum"), F.count("t").alias("c_n"))
     )
-    observed = _with_locations(observed, cities)
+
+
+def forecast_vs_current(cities: DataFrame, current: DataFrame, daily: DataFrame) -> DataFrame:
+    """Observed daily mean per location against the mean of the same name's day/night means."""
+    return comparison_of(cities, observed_sums(current), daily)
+
+
+def comparison_of(cities: DataFrame, sums: DataFrame, daily: DataFrame) -> DataFrame:
+    """The comparison from ``observed_sums`` of one or several batches.
+
+    ``daily`` is a ``forecast_daily`` result, live or stored.  Its rows join on name and date
+    only, so same-named locations share forecasts; each daily row counts once however many
+    observations meet it, which is why observations are summed per location first.
+    """
+    observed = _with_locations(_added(sums, ["point_lon", "point_lat", "date"]), cities)
     forecast = daily.groupBy("name", "date").agg(
         F.sum(exact.scaled("average_temp", 2)).alias("f_sum"),
         F.count("average_temp").alias("f_n"),
@@ -103,6 +127,17 @@ def daypart_gap(daily: DataFrame) -> DataFrame:
     return g.select("name", "city_coord", "date", "day_temp", "night_temp", gap.alias("gap"))
 
 
+def changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What differs between two versions of the day/night summary: rows added, removed or changed, with both
+    versions' values. Keys and values are compared null-safely; applying the rows to ``old`` gives ``new``."""
+    keys, values = ["city_coord", "name", "date", "part_of_day"], ["average_temp", "avg_precipitation_probability"]
+    both = old.withColumn("version", F.lit("old")).unionByName(new.withColumn("version", F.lit("new")))
+    sides = both.groupBy(*keys).agg(*[F.max(F.when(F.col("version") == v, F.struct(*values))).alias(v) for v in ("old", "new")])
+    kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return sides.filter(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *keys, kind.alias("change"), *[F.col(v)[c].alias(f"{v}_{c}") for c in values for v in ("old", "new")])
+
+
 # Reference SQL (DuckDB) for the reports, over views named like the input tables.  It restates
 # the rules with the same exact integer arithmetic.
 LOCATION_POINTS_SQL = """

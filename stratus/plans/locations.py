@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import locations as loc
 from stratus.session import ensure_utc
+from stratus.sources.catalog import Workspace
 from stratus.sources.tables import read_table
 
 
@@ -28,3 +29,8 @@ def run_request_urls(spark, tables_dir):
 
 def run_ambiguous_location_points(spark, tables_dir):
     return loc.ambiguous_location_points(_cities(spark, tables_dir))
+
+
+def run_clean_city_list(spark, tables_dir, ws: Workspace | None = None):
+    """The city list with each city once, stored as ``clean_cities``."""
+    return (ws or Workspace.create(spark, "clean_city_list")).overwrite(loc.clean_city_list(_cities(spark, tables_dir)), "clean_cities")

@@ -21,19 +21,12 @@ PARTITION_COLUMN = "event_date"
 def partition_by_date(ws: Workspace, table: str, event_time: Column) -> DataFrame:
     """Rewrite ``table`` partitioned by the UTC date of ``event_time`` and swap it in.
 
-    Rows are clustered by date before the write so each task writes few partition folders; the
-    rewrite is a single shuffle by date plus a spread by a hash of the whole row, so a day that holds
-    a large share of all rows is still written by many tasks.
+    Spark rebalances rows by date before the write: small days share a task and get one file each, and a
+    day that holds a large share of all rows is split over many tasks.
     """
     staged = f"{table}__by_date"
-    source = ws.table(table)
-    spark = ws.spark
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    copy = source.withColumn(PARTITION_COLUMN, utc_date(event_time))
-    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in source.columns]), F.lit(8))
-    copy = copy.repartition(parts, F.col(PARTITION_COLUMN), spread)
-    (copy.write.mode("overwrite").format("parquet").partitionBy(PARTITION_COLUMN)
-     .saveAsTable(ws.name(staged)))
+    copy = ws.table(table).withColumn(PARTITION_COLUMN, utc_date(event_time)).hint("rebalance", PARTITION_COLUMN)
+    ws.overwrite(copy, staged, [PARTITION_COLUMN])
     ws.swap_in(staged, table)
     return ws.table(table)
 

@@ -9,15 +9,16 @@ from functools import lru_cache
 
 from pyspark.sql.types import StructType
 
-CONDITION = "array<struct<id:bigint,main:string,description:string,icon:string>>"
+# Texts of the documents are read as they are: a text column would take numbers and objects, too.
+CONDITION = "array<struct<id:bigint,main:variant,description:variant,icon:variant>>"
 
 # Current-conditions document, as the weather service returns it.  Fields not listed are dropped.
 CURRENT_DOCUMENT = (
-    f"""coord struct<lon:double,lat:double>, weather {CONDITION}, base string,
+    f"""coord struct<lon:double,lat:double>, weather {CONDITION}, base variant,
     main struct<temp:double,feels_like:double,temp_min:double,temp_max:double,pressure:bigint,humidity:bigint>,
     visibility bigint, wind struct<speed:double,deg:bigint,gust:double>, clouds struct<`all`:bigint>,
-    dt bigint, sys struct<type:bigint,id:bigint,country:string,sunrise:bigint,sunset:bigint>,
-    timezone bigint, id bigint, name string, cod bigint, _corrupt_record string"""
+    dt bigint, sys struct<type:bigint,id:bigint,country:variant,sunrise:bigint,sunset:bigint>,
+    timezone bigint, id bigint, name variant, cod bigint, _corrupt_record string"""
 )
 
 # Five-day forecast document: a list of three-hour slots and a city header.
@@ -26,8 +27,8 @@ FORECAST_DOCUMENT = (
         main:struct<temp:double,feels_like:double,temp_min:double,temp_max:double,pressure:bigint,
                     sea_level:bigint,grnd_level:bigint,humidity:bigint,temp_kf:double>,
         weather:{CONDITION}, clouds:struct<`all`:bigint>, wind:struct<speed:double,deg:bigint,gust:double>,
-        visibility:bigint, pop:double, rain:struct<`3h`:double>, sys:struct<pod:string>, dt_txt:string>>,
-    city struct<id:bigint,name:string,coord:struct<lat:double,lon:double>,country:string,
+        visibility:bigint, pop:double, rain:struct<`3h`:double>, sys:struct<pod:variant>, dt_txt:variant>>,
+    city struct<id:bigint,name:variant,coord:struct<lat:double,lon:double>,country:variant,
                 timezone:bigint,sunrise:bigint,sunset:bigint>,
     _corrupt_record string"""
 )

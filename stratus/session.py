@@ -45,6 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def file_system(spark: SparkSession, folder: str):
+    """A maker of paths and the file system that holds ``folder``, as the cluster reaches it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return path, path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, folder: str) -> bool:
+    path, fs = file_system(spark, folder)
+    return fs.exists(path(folder))
+
+
 def run_label(prefix: str) -> str:
     """A unique, sortable label for one run of a job."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")

@@ -23,6 +23,7 @@ from stratus.feeds import CURRENT, FORECAST, Feed
 from stratus.functions import json as js
 from stratus.functions.time import is_rain, utc_date
 from stratus.operators import reports, responses as rsp, sequences as seq, skill
+from stratus.plans.load import append_facts
 from stratus.sources.catalog import Workspace
 from stratus.sources.tables import read_stream, read_table
 from stratus.streaming.store import BatchStore, BucketedResult, in_buckets, run_available, stream_checkpoint, touched
@@ -53,17 +54,16 @@ class Job:
 # --- ingest -------------------------------------------------------------------------------------
 
 class IncrementalIngest(Job):
-    """Responses stream in; a run's facts appear once all of its responses so far are ok.
+    """Responses stream in; a run's facts are in the workspace's fact table once all of its responses so far are ok.
 
-    A run whose later response fails is withdrawn: its bucket is recomputed with no facts and its
-    responses go to quarantine.
+    They have partitions of their own there, so a run that grew, or a batch that is played again, replaces
+    them. A run whose later response fails is withdrawn, and its responses go to quarantine.
     """
 
     def __init__(self, spark, ws, feed: Feed):
         super().__init__(spark, ws, f"incremental_{feed.name}_ingest")
         self.feed = feed
         self.responses = self.store("responses", "run_id")
-        self.facts = self.result("facts", "run_id")
         self.quarantine = self.result("quarantine", "run_id")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -74,12 +74,14 @@ class IncrementalIngest(Job):
         t = rsp.with_run_status(rsp.classify(self.responses.read(runs), self.feed))
         t = t.withColumn("run_ok", F.coalesce(F.col("run_ok"), F.lit(False)))
         ok = t.filter("run_ok").select("doc", "datetime_extracted", "run_id")
-        facts = self.feed.flatten(ok).select(*self.feed.fact_columns(), "run_id")
-        self.facts.replace(facts, runs)
+        append_facts(self.feed.flatten(ok).select(*self.feed.fact_columns(), "run_id"), self.feed, self.ws)
+        failed = t.filter("not run_ok").select(F.col("run_id").cast("string").alias("value")).distinct()
+        for r in self.ws.partition_values(self.feed.fact_table, "run_id").join(failed, "value").collect():
+            self.ws.clear_part(self.feed.fact_table, "run_id", int(r.value))
         self.quarantine.replace(rsp.quarantine_rows(t, self.feed).drop("body"), runs)
 
     def output(self) -> DataFrame:
-        return self.facts.read().select(*self.feed.fact_columns())
+        return self.ws.table(self.feed.fact_table).select(*self.feed.fact_columns())
 
 
 def _ingest(spark, tables_dir, feed: Feed, ws: Workspace | None = None) -> DataFrame:
@@ -99,13 +101,12 @@ def run_incremental_forecast_ingest(spark, tables_dir, ws: Workspace | None = No
 
 # --- reports --------------------------------------------------------------------------------------
 
-FORECAST_REPORT_COLUMNS = ["longitude", "latitude", "date_text", "part_of_day", "main_temp",
-                           "precipitation_probability"]
-CURRENT_REPORT_COLUMNS = ["longitude", "latitude", "date_unix", "main_temp"]
-
-
 class IncrementalReports(Job):
-    """Day/night summary and forecast-versus-observed comparison kept current per date."""
+    """Day/night summary and forecast-versus-observed comparison kept current per date.
+
+    Of each batch only its exact sums per map point are stored, and a date's result is made from the sums of
+    all batches. So a late batch, however old its dates, never leads back to the facts before it.
+    """
 
     def __init__(self, spark, ws, cities: DataFrame):
         super().__init__(spark, ws, "incremental_reports")
@@ -116,24 +117,22 @@ class IncrementalReports(Job):
         self.comparison = self.result("forecast_vs_current", "date")
 
     def on_forecast(self, batch: DataFrame, batch_id: int, compare: bool = True) -> None:
-        rows = batch.select(*FORECAST_REPORT_COLUMNS).withColumn("date", utc_date("date_text"))
-        self.forecasts.write(rows, batch_id)
-        dates = touched(rows, "date")
-        daily = reports.forecast_daily(self.cities, self.forecasts.read(dates))
+        self.forecasts.write(reports.forecast_sums(batch), batch_id)
+        dates = touched(batch, utc_date("date_text"))
+        daily = reports.forecast_daily_of(self.cities, self.forecasts.read(dates))
         self.daily.replace(daily, dates)
         if compare:
             self._compare(dates)
 
     def on_current(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*CURRENT_REPORT_COLUMNS).withColumn("date", utc_date("date_unix"))
-        self.observations.write(rows, batch_id)
-        self._compare(touched(rows, "date"))
+        self.observations.write(reports.observed_sums(batch), batch_id)
+        self._compare(touched(batch, utc_date("date_unix")))
 
     def _compare(self, dates: list) -> None:
         if not (self.observations.exists() and self.daily_exists()):
             return
         daily = self.daily.read().filter(in_buckets(F.col("date"), dates))
-        out = reports.forecast_vs_current(self.cities, self.observations.read(dates), daily)
+        out = reports.comparison_of(self.cities, self.observations.read(dates), daily)
         self.comparison.replace(out, dates)
 
     def daily_exists(self) -> bool:

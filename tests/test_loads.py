@@ -161,7 +161,66 @@ def test_lake_inventory_matches_plain_python(spark, request, folder):
             len(w["objects"]), w["loads"], w["lines"], w["bad"], w["rejected"]), k
 
 
-def test_new_fields_keep_their_type(spark):
-    """Made-up lines with fields that no table has yet."""
-    rows = spark.createDataFrame([('{"note": "007", "depth": 1, "flag": true}',), ('{"note": null, "depth": 2.5}',)], "line string")
-    assert load_job._field_types(rows, ["depth", "flag", "none", "note"]) == {"depth": "double", "flag": "boolean", "none": "string", "note": "string"}
+def _lines_of(spark, loads_):
+    """Made-up loads of current objects: the lines of each run."""
+    rows = [(run, "current", f"data/current/2025-06-03/{run}.json", line) for run, lines in loads_.items() for line in lines]
+    return spark.createDataFrame(rows, "run_id bigint, feed string, object_path string, line string")
+
+
+MISTYPED = ['{"name": 7}', '{"name": true}', '{"name": {"a": 1}}', '{"name": ["x"]}', '{"date_unix": 1748900000}', '{"date_unix": "soon"}', '{"date_unix": "2025-13-03 04:00:00"}',
+            '{"main_temp": "NaN"}', '{"main_temp": "5"}', '{"visibility": "5"}', '{"visibility": 5.5}', '{"name": "a"} x', "{'name': 'a'}", '["name"]', "", "null"]
+FINE = ['{"name": "7", "main_temp": 5}', '{"name": null}', "{}", '{"date_unix": "2025-06-03T04:00:00.000", "sunset": "2025-06-03 04:00:00"}']
+
+
+def test_values_of_the_wrong_json_type_make_a_line_bad(spark):
+    found = loads.classify_lines(_lines_of(spark, {1: MISTYPED + FINE}), CURRENT).select("line", "bad").collect()
+    assert {r.line for r in found if r.bad} == set(MISTYPED) and {r.line for r in found if not r.bad} == set(FINE)
+
+
+def test_new_fields_of_any_name_load_with_their_type(spark):
+    odd = 'a`b"c.d e'
+    lines = _lines_of(spark, {1: [json.dumps({"name": "x", "Name": "y", odd: "007", "depth": 1, "flag": True, "seen": "2025-06-03 04:00:00", "big": 9007199254740993}), json.dumps({"Depth": 2.5})],
+                              2: [json.dumps({odd: None, "mixed": 1, "big": 1}), json.dumps({"mixed": "one", "flag": None})]})
+    ws = Workspace.create(spark, "test_new_fields")
+    rows = load_job.load(lines, CURRENT, ws).rows
+    types = dict(ws.table("current_weather").dtypes)
+    assert [types[c] for c in (odd, "Depth", "flag", "seen", "big", "mixed")] == ["string", "double", "boolean", "timestamp", "bigint", "string"]
+    assert sum(c.lower() == "name" for c in types) == 1
+    got = {(r[odd], r.Depth, r.flag, r.big, r.mixed) for r in rows.collect()}
+    assert got == {("007", 1.0, True, 9007199254740993, None), (None, 2.5, None, None, None), (None, None, None, 1, "1"), (None, None, None, None, "one")}
+    load_job.load(_lines_of(spark, {3: ['{"flag": "yes", "big": 2}']}), CURRENT, ws)
+    assert dict(ws.table("current_weather").dtypes) == types and ws.table("current_weather").filter("big = 2 and flag is null").count() == 1
+
+
+def test_a_load_is_made_once(spark):
+    ws = Workspace.create(spark, "test_load_once")
+    lines = _lines_of(spark, {1: FINE, 2: FINE[:2]})
+    for _ in range(2):
+        load_job.load(lines, CURRENT, ws)
+    assert ws.table("current_weather").count() == len(FINE) + 2 and ws.table("loads").count() == 2
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_detected_types_match_plain_python(spark, request, folder):
+    def kind(v):
+        if isinstance(v, bool):
+            return "BOOLEAN"
+        return "BIGINT" if isinstance(v, int) else "DOUBLE" if isinstance(v, float) else "TIMESTAMP" if isinstance(v, str) and _ts(v) else "STRING"
+
+    def merged(kinds):
+        return None if not kinds else next(iter(kinds)) if len(kinds) == 1 else "DOUBLE" if kinds == {"BIGINT", "DOUBLE"} else "STRING"
+
+    per_load, bad = {}, {}
+    for r in _lines(spark, request.getfixturevalue(folder)).collect():
+        is_bad = classify_line(r.line, FEEDS[r.feed])[0]
+        bad[r.run_id] = bad.get(r.run_id, 0) + is_bad
+        for key, v in {} if is_bad else json.loads(r.line).items():
+            per_load.setdefault((r.feed, key), {}).setdefault(r.run_id, []).extend([] if v is None else [kind(v)])
+    want = {}
+    for (feed, key), found in per_load.items():
+        found = {run: kinds for run, kinds in found.items() if bad[run] <= 200}
+        if found:
+            want[feed, key] = (key in FEEDS[feed].fact_columns(), merged({k for kinds in found.values() for k in kinds}),
+                               sorted({merged(set(kinds)) for kinds in found.values() if kinds}), len(found), sum(map(len, found.values())))
+    got = load_job.run_lake_schema_detection(spark, request.getfixturevalue(folder)).collect()
+    assert {(r.feed, r.field): (r.known, r.type, r.load_types, r.loads, r.filled) for r in got} == want
