@@ -23,6 +23,27 @@ SELECT latitude, longitude, date_unix, datetime_extracted, city, main_temp, prec
 FROM l WHERE rn = 1
 """
 
+FORECAST_HISTORY_SQL = f"""
+WITH {EXTRACTIONS},
+c AS (
+    SELECT *, count(*) OVER w = 1 OR main_temp IS DISTINCT FROM lag(main_temp) OVER w
+              OR precipitation_probability IS DISTINCT FROM lag(precipitation_probability) OVER w AS starts
+    FROM e WINDOW w AS (PARTITION BY latitude, longitude, date_unix ORDER BY datetime_extracted)
+),
+v AS (
+    SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY latitude, longitude, date_unix ORDER BY datetime_extracted) AS version FROM c
+),
+g AS (
+    SELECT latitude, longitude, date_unix, version, min(datetime_extracted) AS valid_from, any_value(main_temp) AS main_temp,
+           any_value(precipitation_probability) AS precipitation_probability, count(*) AS extractions
+    FROM v GROUP BY latitude, longitude, date_unix, version
+)
+SELECT latitude, longitude, date_unix, valid_from,
+       lead(valid_from) OVER (PARTITION BY latitude, longitude, date_unix ORDER BY valid_from) AS valid_to,
+       main_temp, precipitation_probability, extractions
+FROM g
+"""
+
 FORECAST_REVISIONS_SQL = f"""
 WITH {EXTRACTIONS}
 SELECT latitude, longitude, date_unix, count(*) AS polls,

@@ -12,7 +12,7 @@ and one hot city costs no more than any other.  The location side is small and b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import exact
@@ -127,6 +127,26 @@ def daypart_gap(daily: DataFrame) -> DataFrame:
     return g.select("name", "city_coord", "date", "day_temp", "night_temp", gap.alias("gap"))
 
 
+def comparison_gaps(cities: DataFrame, current: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per location, the longest stretches of dates without a difference in the comparison, and which side was there.
+
+    The dates run from the first to the last of the whole comparison; without one there are no gaps.
+    """
+    sums, place = observed_sums(current), ["name", "city_coord"]
+    first, last = comparison_of(cities, sums, daily).agg(F.min("date"), F.max("date")).first()
+    days = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    grid = location_dimension(cities).select(*place).distinct().select(*place, days.alias("date"), F.lit(False).alias("seen"))
+    seen = _with_locations(sums, cities).filter(F.col("c_n") > 0).select(*place, "date", F.lit(True).alias("seen")).filter(F.col("date").between(first, last))
+    forecast = daily.filter(F.col("average_temp").isNotNull()).select("name", "date", F.lit(True).alias("told")).distinct()
+    flags = (grid.unionByName(seen).groupBy(*place, "date").agg(F.bool_or("seen").alias("has_observation"))
+             .join(forecast, ["name", "date"], "left").withColumn("has_forecast", F.coalesce("told", F.lit(False))))
+    same = [*place, "has_observation", "has_forecast"]
+    blank = flags.filter(~(F.col("has_observation") & F.col("has_forecast")))
+    run = F.date_sub("date", F.row_number().over(Window.partitionBy(*same).orderBy("date")))  # the same within an unbroken stretch
+    return blank.withColumn("run", run).groupBy(*same, "run").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").cast("int").alias("days")).select(
+        *place, "first_date", "last_date", "days", "has_observation", "has_forecast")
+
+
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """What differs between two versions of the day/night summary: rows added, removed or changed, with both
     versions' values. Keys and values are compared null-safely; applying the rows to ``old`` gives ``new``."""
@@ -201,6 +221,26 @@ SELECT city_coord, name, date,
 FROM j
 """
 
+COMPARISON_GAPS_SQL = f"""
+WITH c AS ({FORECAST_VS_CURRENT_SQL}),
+loc AS (SELECT DISTINCT name, city_coord, point_lon, point_lat FROM ({LOCATION_POINTS_SQL})),
+days AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM c),
+obs AS (SELECT DISTINCT longitude, latitude, CAST(timezone('UTC', date_unix) AS DATE) AS date FROM current_weather WHERE main_temp IS NOT NULL),
+fc AS (SELECT DISTINCT name, date FROM ({FORECAST_DAILY_SQL}) WHERE average_temp IS NOT NULL),
+f AS (
+    SELECT l.name, l.city_coord, d.date,
+           EXISTS (SELECT 1 FROM obs o WHERE o.longitude = l.point_lon AND o.latitude = l.point_lat AND o.date = d.date) AS has_observation,
+           EXISTS (SELECT 1 FROM fc WHERE fc.name = l.name AND fc.date = d.date) AS has_forecast
+    FROM loc l, days d
+),
+r AS (
+    SELECT *, date - CAST(row_number() OVER (PARTITION BY name, city_coord, has_observation, has_forecast ORDER BY date) AS INTEGER) AS run
+    FROM f WHERE NOT (has_observation AND has_forecast)
+)
+SELECT name, city_coord, min(date) AS first_date, max(date) AS last_date, CAST(count(*) AS INTEGER) AS days, has_observation, has_forecast
+FROM r GROUP BY name, city_coord, has_observation, has_forecast, run
+"""
+
 DAYPART_GAP_SQL = f"""
 WITH daily AS ({FORECAST_DAILY_SQL}),
 g AS (

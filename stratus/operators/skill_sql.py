@@ -35,6 +35,31 @@ WITH {TEMPERATURE_PAIRS}
 SELECT CAST(floor(lead / 86400) AS INTEGER) AS lead_day, {SCORES} FROM pairs GROUP BY 1
 """
 
+FORECAST_VS_PERSISTENCE_SQL = f"""
+WITH slots AS (SELECT DISTINCT {SLOT_COLUMNS} FROM forecast_weather WHERE main_temp IS NOT NULL AND date_unix IS NOT NULL),
+sl AS (SELECT row_number() OVER () AS sid, * FROM slots),
+polls AS (SELECT DISTINCT {POLL_COLUMNS} FROM current_weather WHERE main_temp IS NOT NULL),
+o AS (
+    SELECT s.sid, any_value(s.latitude) AS latitude, any_value(s.longitude) AS longitude, any_value(s.main_temp) AS t,
+           any_value(s.datetime_extracted) AS made, avg(p.main_temp) AS observed,
+           any_value(epoch(s.date_unix) - epoch(s.datetime_extracted)) AS lead
+    FROM sl s JOIN polls p ON p.latitude = s.latitude AND p.longitude = s.longitude
+         AND p.date_unix >= s.date_unix AND epoch_us(p.date_unix) < epoch_us(s.date_unix) + 3 * 3600000000
+    GROUP BY s.sid
+),
+known AS (
+    SELECT o.sid, p.main_temp, rank() OVER (PARTITION BY o.sid ORDER BY p.date_unix DESC) AS age
+    FROM o JOIN polls p ON p.latitude = o.latitude AND p.longitude = o.longitude AND p.date_unix <= o.made AND p.datetime_extracted <= o.made
+),
+naive AS (SELECT sid, avg(main_temp) AS naive FROM known WHERE age = 1 GROUP BY sid),
+d AS (
+    SELECT CAST(floor(lead / 86400) AS INTEGER) AS lead_day, count(*) AS pairs, avg(abs(t - observed)) AS forecast_mae,
+           avg(abs(naive - observed)) AS naive_mae
+    FROM o JOIN naive USING (sid) GROUP BY 1
+)
+SELECT *, CASE WHEN naive_mae >= 1e-9 THEN 1 - forecast_mae / naive_mae END AS skill FROM d
+"""
+
 FORECAST_SKILL_BY_POINT_SQL = f"""
 WITH {TEMPERATURE_PAIRS}
 SELECT latitude, longitude, count(*) AS pairs, avg(lead / 3600.0) AS lead_hours_mean,

@@ -129,6 +129,16 @@ def run_latest_forecast_per_slot(spark, tables_dir):
     return forecasts.latest_forecast_per_slot(_forecast(spark, tables_dir))
 
 
+def run_forecast_history(spark, tables_dir, ws: Workspace | None = None):
+    """What was forecast for each slot at any earlier moment, stored as ``forecast_history``."""
+    return (ws or Workspace.create(spark, "forecast_history")).overwrite(forecasts.forecast_history(_forecast(spark, tables_dir)), "forecast_history")
+
+
+def run_forecast_vs_persistence(spark, tables_dir):
+    """Whether forecasts beat the temperature last known when they were made, per whole day ahead."""
+    return skill.forecast_vs_persistence(_temperature_pairs(spark, tables_dir), _current(spark, tables_dir))
+
+
 def run_forecast_revisions(spark, tables_dir):
     return forecasts.forecast_revisions(_forecast(spark, tables_dir))
 

@@ -63,3 +63,10 @@ def run_daypart_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "forecast_weather"),
     )
     return reports.daypart_gap(daily)
+
+
+def run_comparison_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank stretches of the comparison per location, and which side was missing."""
+    cities, current, forecast = (read_table(spark, tables_dir, t) for t in ("target_cities", "current_weather", "forecast_weather"))
+    ws = Workspace.create(spark, "comparison_gaps")
+    return reports.comparison_gaps(cities, current, store_forecast_daily(ws, cities, forecast))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,11 +143,11 @@ class Workspace:
             self.spark.conf.set(key, before)
         return self.table(table)
 
-    def clear_part(self, table: str, column: str, value: int) -> None:
+    def clear_part(self, table: str, column: str, value: int | date | None) -> None:
         """Remove the rows whose first partition column, ``column``, is ``value``."""
         data = [f for f in self.table(table).schema.fields if f.name != column]
         rest = [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition and c.name != column]
-        part = ", ".join([f"{quoted(column)} = {int(value)}", *map(quoted, rest)])
+        part = ", ".join([f"{quoted(column)} = {'NULL' if value is None else repr(str(value))}", *map(quoted, rest)])
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in data)
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({part}) SELECT {nothing} WHERE false")
 
