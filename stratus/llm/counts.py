@@ -43,7 +43,9 @@ class Counter:
 
     def blocks(self, text: str) -> list[tuple[int, int]]:
         """Characters and tokens of each ``BLOCK`` pre-tokens."""
-        words = self.pattern.findall(text)
+        return self.counted(self.pattern.findall(text))
+
+    def counted(self, words: list[str]) -> list[tuple[int, int]]:
         return [(sum(map(len, part)), sum(map(self.tokens, part))) for k in range(0, len(words), BLOCK) if (part := words[k:k + BLOCK])]
 
 
@@ -92,22 +94,25 @@ class CountTree:
         edited, moved = text[:start] + new + text[end:], len(new) - (end - start)
         leaf, begin = self.find(max(0, start - CONTEXT))
         last, stop = leaf, begin + self.sums[leaf + self.width][0]
-        at, tokens = begin, 0
+        at, words = begin, []
         while at < len(edited):
             while stop < end or stop + moved < at:  # the next old boundary that new ones can meet
                 last += 1
                 stop += self.sums[last + self.width][0]
             if at == stop + moved and at >= start + len(new) and at > begin:
                 break
-            word = counter.pattern.match(edited, at)[0]
-            tokens += counter.tokens(word)
-            at += len(word)
+            words.append(counter.pattern.match(edited, at)[0])
+            at += len(words[-1])
         else:
             last = self.width - 1
-        for k in range(leaf + 1, last + 1):
-            if self.sums[k + self.width] != (0, 0):
-                self.put(k, (0, 0))
-        self.put(leaf, (at - begin, tokens))
+        new = counter.counted(words)
+        if len(new) > last + 1 - leaf:  # a long insertion needs more leaves; the counts of the others stay
+            leaves = self.sums[self.width:]
+            self.__init__([b for b in [*leaves[:leaf], *new, *leaves[last + 1:]] if b[0]])
+            return edited, at - begin
+        for k, block in enumerate([*new, *[(0, 0)] * (last + 1 - leaf - len(new))], leaf):
+            if self.sums[k + self.width] != block:
+                self.put(k, block)
         return edited, at - begin
 
 

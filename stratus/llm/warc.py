@@ -46,25 +46,38 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None)
     return b"WARC/1.1\r\n" + lines.encode() + b"Content-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n"
 
 
-def read_record(stream) -> tuple[dict[str, str], bytes] | None:
-    """The next record's header fields and block; None at the end."""
+def located(address: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of an address as Spark writes it; some stores have other names outside Hadoop."""
+    scheme, colon, rest = address.partition(":")
+    if scheme in ("s3a", "s3n"):
+        address = "s3:" + rest
+    elif scheme == "dbfs":
+        address = "/dbfs/" + rest.lstrip("/")
+    elif scheme in ("wasb", "wasbs"):
+        address = "abfss:" + rest.replace(".blob.", ".dfs.", 1)
+    return fs.FileSystem.from_uri(address)
+
+
+def read_record(stream) -> tuple[dict[str, str], bytes, bytes] | None:
+    """The next record's header fields, its header as it stands, and its block; None at the end."""
     line = stream.readline()
     while line == b"\r\n":
         line = stream.readline()
     if not line:
         return None
-    head = {}
+    head, written = {}, [line]
     while (line := stream.readline()) not in (b"\r\n", b""):
+        written.append(line)
         name, _, value = line.decode().partition(":")
         head[name.strip().lower()] = value.strip()
-    return head, stream.read(int(head["content-length"]))
+    return head, b"".join(written), stream.read(int(head["content-length"]))
 
 
 class _Whole:
     """A new file that gets its name only when everything is written."""
 
     def __init__(self, path: str):
-        self.files, self.path = fs.FileSystem.from_uri(path)
+        self.files, self.path = located(path)
         self.part = f"{self.path}.{TaskContext.get().taskAttemptId()}"
         self.files.create_dir(self.path.rpartition("/")[0], recursive=True)
 
@@ -79,7 +92,10 @@ class _Whole:
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
-    """``(archive)``: a path per partition of ``pages(page_id, url, html, refers_to)``, each file one gzip stream."""
+    """``(archive)``: a path per partition of ``pages(page_id, url, html, refers_to)``, each file one gzip stream.
+
+    Every row gives a record, repeated rows too. Null html is an empty payload, and a null url is left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = f"{folder}/{TaskContext.get().partitionId():06d}.warc.gz"
@@ -94,18 +110,17 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite whole-file gzip archives with a member per record; returns the index ``(archive, offset,
-    length, record_id)``, which also lies beside each archive as ``.idx``. A file is inflated once, as
-    a stream; files that already have several members are read the same way."""
+    length, record_id)``, which also lies beside each archive as ``.idx``. Headers stay byte for byte. A file is
+    inflated once, as a stream; files that already have several members are read the same way."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for source in (path for batch in batches for path in batch.column(0).to_pylist()):
-            files, name = fs.FileSystem.from_uri(source)
+            files, name = located(source)
             path, rows, offset = f"{folder}/{name.rpartition('/')[2]}", [], 0
             with files.open_input_stream(name, compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream, _Whole(path) as out:
                 while found := read_record(stream):
-                    head, block = found
-                    lines = "".join(f"{k}: {v}\r\n" for k, v in head.items())
-                    member = gzip.compress(b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n", GZIP_LEVEL, mtime=0)
+                    head, written, block = found
+                    member = gzip.compress(written + b"\r\n" + block + b"\r\n\r\n", GZIP_LEVEL, mtime=0)
                     out.write(member)
                     rows.append((path, offset, len(member), head["warc-record-id"]))
                     offset += len(member)
@@ -130,10 +145,10 @@ def read_archives(index: DataFrame) -> DataFrame:
             rows = []
             for archive, offset, length in zip(*(c.to_pylist() for c in batch.columns)):
                 if archive != path:
-                    files, name = fs.FileSystem.from_uri(archive)
+                    files, name = located(archive)
                     path, source = archive, files.open_input_file(name)
                 source.seek(offset)
-                head, block = read_record(gzip.GzipFile(fileobj=pa.BufferReader(source.read(length))))
+                head, _, block = read_record(gzip.GzipFile(fileobj=pa.BufferReader(source.read(length))))
                 http, _, payload = block.partition(b"\r\n\r\n")
                 revisit = head["warc-type"] == "revisit"
                 size = int(http.rpartition(b"Content-Length: ")[2]) if revisit else len(payload)

@@ -1,5 +1,6 @@
 """Text operators on small made-up rows, odd ones included, against plain-Python statements."""
 
+import gzip
 import os
 import random
 import re
@@ -114,6 +115,37 @@ def test_later_copies_of_line_runs_go(spark):
     assert found == {0: (texts[0], 0), 1: ("other\n", 5), 2: (run[0], 0), 3: (None, 0), 4: ("", 0), 5: ("end", 0)}
 
 
+def test_later_copies_of_all_repeated_runs_go(spark):
+    """Every run of lines with enough words that occurs earlier loses all its lines."""
+    rng = random.Random(8)
+    pool = [prose(k, rng.randint(1, 4)) for k in range(5)] + ["", " "]
+    texts = ["\n".join(rng.choice(["", " "]) + rng.choice(pool) for _ in range(rng.randint(0, 12))) for _ in range(60)]
+    first, told = {}, []
+    for name, text in enumerate(texts):
+        own = [x.strip() for x in text.split("\n") if x.strip()]
+        gone = set()
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                if sum(len(x.split()) for x in own[a:b]) >= 6 and first.setdefault(tuple(own[a:b]), (name, a)) != (name, a):
+                    gone.update(range(a, b))
+        told.append(len(gone))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_removed_lines for r in lines.without_later_copies(rows, min_words=6).collect()}
+    assert [found[k] for k in range(len(texts))] == told and sum(told) > 50
+    assert lines.without_later_copies(rows.limit(0)).count() == 0
+
+
+def test_archives_keep_headers_as_they_are(spark, scratch):
+    """A made-up record of an older version with a repeated field."""
+    written = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Concurrent-To: <urn:a>\r\nWARC-Concurrent-To: <urn:b>\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: 2\r\n"
+    with gzip.open(f"{scratch}/old.warc.gz", "wb") as file:
+        file.write((written + b"\r\nhi\r\n\r\n") * 2)
+    index = warc.normalise_archives(spark.createDataFrame([(f"{scratch}/old.warc.gz",)], "archive string"), f"{scratch}/new").collect()
+    with open(index[1].archive, "rb") as file:
+        file.seek(index[1].offset)
+        assert gzip.decompress(file.read(index[1].length)) == written + b"\r\nhi\r\n\r\n"
+
+
 def test_chats_can_be_read_back(spark):
     hostile = r"\### assistant: </turn> \h ok"  # made up: a text full of the template's own marks
     turns = [(1, 0, "system", "Be brief."), *((1, k, "assistant" if k % 2 == 0 else "user", prose(k, 300)) for k in range(1, 30)),
@@ -243,3 +275,6 @@ def test_counts_after_edits_equal_counts_afresh():
             edited = text[:a] + new + text[b:]
             text, _ = tree.edit(counter, text, a, b, new)
             assert text == edited and tree.total == len(counter.encoding.encode_ordinary(text))
+    text, tree = TEXTS[14], counts.CountTree(counter.blocks(TEXTS[14]))
+    text, _ = tree.edit(counter, text, 50, 60, prose(1, 20_000))
+    assert tree.total == len(counter.encoding.encode_ordinary(text)) and tree.edit(counter, text, 70_000, 70_001, "x")[1] < 2000
