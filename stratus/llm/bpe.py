@@ -26,8 +26,9 @@ from stratus.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 UNSETTLED = regex.compile(r"[^\x00-\u036f\u2000-\u206f]")  # beyond these, letter classes differ between Unicode versions
-CACHED_WORDS = 400_000  # a task forgets its words and starts again beyond this
+CACHED_BYTES = 12_000_000  # of words and ids; a task forgets its words and starts again beyond this
 CACHED_CHARS = 100  # longer words are worked out each time
+ROWS_AT_ONCE = 500
 
 
 def _byte_letters() -> list[str]:
@@ -42,19 +43,21 @@ class _Words(dict):
     """Packed ids of words, worked out when first asked for."""
 
     def __init__(self, encode):
-        self.encode = encode
+        self.encode, self.held = encode, 0
 
     def __missing__(self, word: str) -> bytes:
         ids = packed(self.encode(word))
         if len(word) <= CACHED_CHARS:
-            if len(self) >= CACHED_WORDS:
+            self.held += 100 + len(word) + len(ids)  # with what Python itself needs for both
+            if self.held > CACHED_BYTES:
                 self.clear()
+                self.held = 0
             self[word] = ids
         return ids
 
 
 class Encoder:
-    """Encodes and decodes like the tokenizer that the text of a tokenizer file describes."""
+    """Encodes like the tokenizer that the text of a tokenizer file describes."""
 
     def __init__(self, spec_text: str):
         spec = json.loads(spec_text)
@@ -65,7 +68,6 @@ class Encoder:
         self.letters = _byte_letters()
         self.inside = {a + b for token in self.vocab for a, b in pairwise(token.removesuffix(end))}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: t for t, i in [*self.vocab.items(), *self.special.items()]}
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         split, _ = spec["pre_tokenizer"]["pretokenizers"]
         self.word = regex.compile(split["pattern"]["Regex"])
@@ -102,9 +104,10 @@ class Encoder:
         parts = self.specials.split(text) if self.specials else [text]
         return b"".join(packed([self.special[part]]) if part in self.special else b"".join(map(self.words.__getitem__, self.split(part))) for part in parts)
 
-    def decode(self, ids: array) -> str:
-        """Tokens with a blank between them, as the library does for a file without a decoder."""
-        return " ".join(map(self.names.__getitem__, ids))
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that a task holds few texts beside their ids."""
+    for batch in batches:
+        yield from (batch.slice(k, ROWS_AT_ONCE) for k in range(0, batch.num_rows, ROWS_AT_ONCE))
 
 
 def packed(ids: list[int]) -> bytes:
@@ -122,20 +125,20 @@ def unpacked(data: bytes) -> array:
     return ids
 
 
-def _shared_file(spark: SparkSession, path: str):
-    """The tokenizer file's text for every task; its size is that of the vocabulary, not of the data."""
+def _file_text(path: str) -> str:
     with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
+        return file.read()
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with ``ids_col`` (packed token ids, see ``packed``) in place of ``text_col``. A null text
-    gives no ids; other columns and repeated rows stay as they are."""
-    shared, at = _shared_file(docs.sparkSession, tokenizer_file), docs.columns.index(text_col)
+    """``docs`` with ``ids_col`` (packed token ids, see ``packed``) in place of ``text_col`` and of any column of
+    that name. A null text gives no ids; other columns and repeated rows stay as they are."""
+    docs = docs.drop(ids_col) if ids_col != text_col else docs
+    shared, at = docs.sparkSession.sparkContext.broadcast(_file_text(tokenizer_file)), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        for batch in batches:
+        for batch in _parts(batches):
             ids = pa.array([encoder.encode(t or "") for t in batch.column(at).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([ids if k == at else c for k, c in enumerate(batch.columns)], schema.names)
 
@@ -144,13 +147,17 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
-    """``encoded`` and a last column ``text_col`` with the decoded text; null ids give an empty one."""
-    shared, at = _shared_file(encoded.sparkSession, tokenizer_file), encoded.columns.index(ids_col)
+    """``encoded`` and a last column ``text_col``, in place of any of that name, with the tokens and a blank between
+    them, as the library decodes by a file without a decoder; null ids give an empty text."""
+    spec = json.loads(_file_text(tokenizer_file))
+    names = {i: t for t, i in [*spec["model"]["vocab"].items(), *((t["content"], t["id"]) for t in spec["added_tokens"])]}
+    encoded = encoded.drop(text_col)
+    shared, at = encoded.sparkSession.sparkContext.broadcast(names), encoded.columns.index(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
-        for batch in batches:
-            texts = pa.array([encoder.decode(unpacked(i or b"")) for i in batch.column(at).to_pylist()], pa.string())
+        name = shared.value.__getitem__
+        for batch in _parts(batches):
+            texts = pa.array([" ".join(map(name, unpacked(i or b""))) for i in batch.column(at).to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], schema.names)
 
     schema = encoded.withColumn(text_col, F.lit("")).schema
