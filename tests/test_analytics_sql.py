@@ -13,10 +13,10 @@ CASES = {
         daylight_length stale_observations poll_delay_profile temperature_anomalies observation_gaps
         poll_cadence condition_transitions rain_spells pressure_drop_alerts hourly_gap_fill"""),
     forecasts_sql: (analytics, """latest_forecast_per_slot forecast_revisions rain_accumulation_daily
-        forecast_poll_completeness"""),
+        forecast_poll_completeness forecast_history"""),
     skill_sql: (analytics, """forecast_error_by_lead forecast_skill_by_point forecast_skill_by_week
         forecast_bias_by_local_hour
-        rain_forecast_brier pop_calibration"""),
+        rain_forecast_brier pop_calibration forecast_vs_persistence"""),
     quality_sql: (analytics, "duplicate_fact_report value_range_check unmatched_facts"),
     locations_sql: (locations, "location_validation location_limit request_urls ambiguous_location_points"),
 }

@@ -135,7 +135,7 @@ def brute_conflicts(rows):
             continue
         if abs(lat) > 90 or abs(lon) > 180:
             continue
-        norm = " ".join(unicodedata.normalize("NFC", name).split()).lower()
+        norm = unicodedata.normalize("NFC", " ".join(unicodedata.normalize("NFC", name).split()).casefold())
         g = groups.setdefault(norm, (set(), set()))
         g[0].add(name)
         g[1].add((round_half_away(lat), round_half_away(lon)))
@@ -149,7 +149,7 @@ def round_half_away(v, n=4):
 
 CONFLICTS = [
     ("Café Town", 1.0, 1.0), ("café  town", 1.00004, 1.0), ("CAFÉ TOWN", 2.0, 2.0),
-    ("Solo", 3.0, 3.0), (" solo ", 3.00001, 3.0), ("Twin", 4.0, 4.0), ("twin", 5.0, 5.0),
+    ("Kleine Straße", 6.0, 6.0), ("KLEINE STRASSE", 7.0, 7.0), ("Solo", 3.0, 3.0), (" solo ", 3.00001, 3.0), ("Twin", 4.0, 4.0), ("twin", 5.0, 5.0),
 ]
 
 
@@ -159,7 +159,23 @@ def test_location_name_conflicts_match_brute_force(spark, request, source):
     got = {r.norm_name: (r.spellings, r.points) for r in loc.location_name_conflicts(frame(spark, rows)).collect()}
     assert got == brute_conflicts(rows)
     if source == "conflicts":
-        assert got == {"café town": (3, 2), "twin": (2, 2)}
+        assert got == {"café town": (3, 2), "kleine strasse": (2, 2), "twin": (2, 2)}
+
+
+@pytest.mark.parametrize("source", ["sf01", "odd", "conflicts"])
+def test_clean_city_list_has_each_city_once(spark, request, source):
+    rows = CONFLICTS * 2 + [("solo", 3.0, 3.0), (" ", 8.0, 8.0), (None, 8.0, 8.0)] if source == "conflicts" else read_rows(request.getfixturevalue(source))
+    cities = {}
+    for name, lat, lon in rows:
+        if name and name.strip() and lat is not None and lon is not None and abs(lat) <= 90 and abs(lon) <= 180:
+            tidy = " ".join(unicodedata.normalize("NFC", name).split())
+            key = (round_half_away(lat), round_half_away(lon), unicodedata.normalize("NFC", tidy.casefold()))
+            cities.setdefault(key, []).append(tidy)
+    want = {(min(set(names), key=lambda n: (-names.count(n), n)), lat, lon, len(names)) for (lat, lon, _), names in cities.items()}
+    clean = loc.clean_city_list(frame(spark, rows))
+    assert {tuple(r) for r in clean.collect()} == want
+    again = loc.clean_city_list(clean.select("Name", "Latitude", "Longitude")).collect()
+    assert {tuple(r) for r in again} == {(*c[:3], 1) for c in want}
 
 
 def test_nearest_city_in_a_dense_cluster(spark):

@@ -1,6 +1,13 @@
+import datetime as dt
+
+import pytest
 from oracle import assert_matches
+from pyspark.sql import functions as F
+
 from stratus.operators import reports
+from stratus.plans import reconcile
 from stratus.plans import reports as jobs
+from stratus.sources.catalog import Workspace
 
 
 def test_forecast_daily_matches_sql(spark, sf01):
@@ -15,3 +22,49 @@ def test_forecast_vs_current_matches_sql(spark, sf01):
 
 def test_daypart_gap_matches_sql(spark, sf01):
     assert_matches(jobs.run_daypart_gap(spark, sf01), sf01, reports.DAYPART_GAP_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_comparison_gaps_match_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_matches(jobs.run_comparison_gaps(spark, tables), tables, reports.COMPARISON_GAPS_SQL)
+
+
+def test_changes_lead_from_the_old_report_to_the_new(spark):
+    day = dt.date(2025, 6, 3)
+    old = [("1, 2", None, day, "day", 20.0, 5.0), ("1, 2", "A", day, "day", 20.0, None), ("1, 2", "A", day, "night", 9.0, 1.0), ("3, 4", "B", day, "day", None, None)]
+    new = [("1, 2", None, day, "day", 21.0, 5.0), ("1, 2", "A", day, "day", 20.0, None), ("3, 4", "B", day, "day", None, 0.0), ("3, 4", "C", day, "day", 7.0, 7.0)]
+    frame = lambda rows: spark.createDataFrame(rows, "city_coord string, name string, date date, part_of_day string, average_temp double, avg_precipitation_probability double")
+    report = {r[:4]: r[4:] for r in old}
+    found = reports.changes(frame(old), frame(new)).collect()
+    for r in found:
+        before, after = (r.old_average_temp, r.old_avg_precipitation_probability), (r.new_average_temp, r.new_avg_precipitation_probability)
+        assert report.pop(r[:4], (None, None)) == before
+        if r.change != "removed":
+            report[r[:4]] = after
+    assert report == {r[:4]: r[4:] for r in new} and sorted(r.change for r in found) == ["added", "changed", "changed", "removed"]
+    assert reports.changes(frame(new), frame(new)).count() == 0
+
+
+def test_freshness_of_reports(spark, sf01):
+    cities, current, forecast = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("target_cities", "current_weather", "forecast_weather"))
+    ws = Workspace.create(spark, "test_freshness")
+    early = forecast.filter("date_text < timestamp'2025-07-01'")
+    jobs.refresh_reports(ws, cities, current, early)
+    latest = lambda table: ws.table(table).agg(F.max("date")).first()[0]
+    facts = [d for df, c in ((forecast, "date_text"), (current, "date_unix")) for d in df.agg(F.max(F.to_date(c))).first()]
+    want = {t: (latest(t), allowed, (allowed - latest(t)).days) for t, allowed in ((jobs.DAILY_TABLE, facts[0]), (jobs.COMPARISON_TABLE, min(facts)))}
+    assert {r.report_table: tuple(r)[1:] for r in jobs.freshness(ws, current, forecast).collect()} == want
+    assert {r.facts_date for r in jobs.freshness(ws, current.limit(0), forecast).collect()} == {facts[0], None}
+
+
+def test_a_fact_table_is_mended_once(spark):
+    """Made-up facts: one date doubled, one half lost, one right, one that the lake doesn't know."""
+    rows = lambda some: spark.createDataFrame([(x, dt.datetime(2025, 6, d, 23)) for x, d in some], "x int, datetime_extracted timestamp")
+    landed = rows([(1, 1), (1, 1), (None, 1), (2, 2), (3, 2), (4, 3)])
+    ws = Workspace.create(spark, "test_reconcile")
+    stored = rows([(1, 1), (1, 1), (1, 1), (None, 1), (None, 1), (2, 2), (4, 3), (9, 4)])
+    ws.overwrite(stored.withColumn("date", reconcile.extraction_date()), "facts", ["date"])
+    counts = lambda: {r.date.day: tuple(r)[1:] for r in reconcile.reconcile(ws, "facts", landed).collect()}
+    assert counts() == {1: (3, 5, 0, 2), 2: (2, 1, 1, 0), 3: (1, 1, 0, 0), 4: (0, 1, 0, 1)}
+    assert counts() == {1: (3, 3, 0, 0), 2: (2, 2, 0, 0), 3: (1, 1, 0, 0)}
