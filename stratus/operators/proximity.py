@@ -4,11 +4,11 @@ Cities are placed on the unit sphere as 3-D vectors and bucketed into cubic grid
 points whose straight-line (chord) distance is at most the cell side lie in neighbouring cells,
 so candidate pairs come from an equi-join on cell keys, never from a cross join.
 
-* ``nearest_city`` searches a sequence of ever larger cells, starting fine enough that no cell
-  holds many points.  A point is settled at the first level where its best candidate lies within
-  one cell side: nothing outside the neighbourhood can be closer, so the answer is exact.  Points
-  still open move on to the next, coarser level; the last level spans the globe, so every point
-  with another point is settled.
+* ``nearest_city`` gives every point a cell size of its own.  It counts the points of all cells at
+  sides that halve from level to level, and takes the finest cell that a point shares with another.
+  Its nearest point can't be farther than that cell's diagonal, so it lies in the neighbourhood
+  at twice the side, and one join finds it.  A point is alone in its cell one level finer, so only a
+  bounded number of points search any one neighbourhood, however many others it holds.
 * ``location_clusters`` uses cells small enough that all points of one cell are within the link
   distance of each other.  A cell is then one node of the link graph; only pairs in different,
   nearby cells are measured, and the connected components of the cell graph are found by
@@ -28,11 +28,7 @@ from pyspark.sql import functions as F
 from stratus.functions import geo
 from stratus.session import checkpoint_root
 
-SLACK = 1e-9  # relative margin on chord bounds against rounding in the vector arithmetic
-FIRST_CELL = 2.0**-20  # usual finest cell side in chord units (about 6 m on the Earth)
-FINEST_CELL = 2.0**-44  # finest side ever used (under a millimetre), near the limit of doubles
-DENSE_CELL = 64  # most points the first search level may put in one cell
-CELL_GROWTH = 8  # side ratio between successive search levels
+FINEST_LEVEL = 45  # level 0 has cells of side 2, this one of 2**-44: under a millimetre on the Earth
 
 
 def valid_location_rows(cities: DataFrame) -> DataFrame:
@@ -56,31 +52,27 @@ def _neighbour_offsets(reach: int) -> Column:
                                for a, b, c in offsets]))
 
 
-def _chord_from_km(km: Column | float) -> Column:
-    half = (km if isinstance(km, Column) else F.lit(km)) / F.lit(2 * geo.EARTH_RADIUS_KM)
-    return F.lit(2.0) * F.sin(half)
+def _cells_of_all_sizes(points: DataFrame) -> DataFrame:
+    """``points`` once per level, with the cell of side ``2**(1 - level)`` that holds them."""
+    scale = F.pow(F.lit(2.0), F.col("level") - 1)
+    return (points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(FINEST_LEVEL))))
+            .select("*", *[F.floor(F.col(a) * scale).alias(f"c{a}") for a in "xyz"]))
 
 
-def _first_side(points: DataFrame) -> float:
-    """The usual finest side, made finer while some cell would hold more than ``DENSE_CELL``
-    points.  At the first level every point is a probe, so this bounds each probe's candidates;
-    later levels only probe points farther than the previous side from all others, so few probes
-    meet any dense cluster there.  One small aggregate per side tried."""
-    side = FIRST_CELL
-    while side > FINEST_CELL:
-        busiest = points.groupBy(*_cell(side)).count().agg(F.max("count")).first()[0]
-        if busiest is None or busiest <= DENSE_CELL:
-            break
-        side /= CELL_GROWTH
-    return side
-
-
-def _levels(first: float = FIRST_CELL) -> list[float]:
-    sides, side = [], first
-    while side < 2.0:
-        sides.append(side)
-        side *= CELL_GROWTH
-    return sides + [2.0]  # a side of 2 puts the whole sphere in one neighbourhood
+def _candidates(points: DataFrame) -> DataFrame:
+    """Pairs of a point ``(lat, lon)`` and another that may be its nearest, which is always among them."""
+    key = ["level", "cx", "cy", "cz"]
+    cells = _cells_of_all_sizes(points)
+    shared = cells.groupBy(*key).count().filter("count > 1").select(*key)
+    # a point alone in its eighth of the sphere searches all of it, at level 0
+    finest = cells.join(shared.withColumn("other", F.lit(True)), key, "left").groupBy("Latitude", "Longitude", "x", "y", "z").agg(
+        F.max(F.when(F.col("other"), F.col("level"))).alias("finest"))
+    probes = finest.withColumn("level", F.greatest(F.col("finest") - 1, F.lit(0)))
+    scale = F.pow(F.lit(2.0), F.col("level") - 1)
+    probes = probes.select("*", _neighbour_offsets(1).alias("o")).select(
+        F.col("Latitude").alias("lat"), F.col("Longitude").alias("lon"), "level",
+        *[(F.floor(F.col(a) * scale) + F.col(f"o.d{a}")).alias(f"c{a}") for a in "xyz"])
+    return probes.join(cells, key).filter((F.col("lat") != F.col("Latitude")) | (F.col("lon") != F.col("Longitude")))
 
 
 def nearest_city(cities: DataFrame) -> DataFrame:
@@ -90,48 +82,21 @@ def nearest_city(cities: DataFrame) -> DataFrame:
     Locations sharing a point share its answer, so the search runs once per distinct point; each
     point competes as a candidate under its smallest name.
     """
-    checkpoint_root(cities.sparkSession)
     locations = valid_location_rows(cities)
     points = (locations.groupBy("Latitude", "Longitude").agg(F.min("Name").alias("Name"))
-              .select("Latitude", "Longitude", "Name", *_unit_vector(F.col("Latitude"), F.col("Longitude")))
-              .checkpoint())
-    open_points = points.select("Latitude", "Longitude", "x", "y", "z")
-    settled = []
-    for side in _levels(_first_side(open_points)):
-        probes = (open_points.select("*", *_cell(side)).select("*", _neighbour_offsets(1).alias("o"))
-                  .select(F.col("Latitude").alias("lat"), F.col("Longitude").alias("lon"),
-                          (F.col("cx") + F.col("o.dx")).alias("kx"), (F.col("cy") + F.col("o.dy")).alias("ky"),
-                          (F.col("cz") + F.col("o.dz")).alias("kz")))
-        cands = points.select("Latitude", "Longitude", "Name", *_cell(side, "k"))
-        pairs = probes.join(cands, ["kx", "ky", "kz"]).filter(
-            (F.col("lat") != F.col("Latitude")) | (F.col("lon") != F.col("Longitude")))
-        dist = geo.haversine_km(F.col("lat"), F.col("lon"), F.col("Latitude"), F.col("Longitude"))
-        best = pairs.groupBy("lat", "lon").agg(F.min(F.struct(
-            dist.alias("distance_km"), F.col("Name").alias("nearest_name"),
-            F.col("Latitude").alias("nearest_latitude"), F.col("Longitude").alias("nearest_longitude"),
-        )).alias("b"))
-        best = best.withColumn("done", _chord_from_km(F.col("b.distance_km")) <= F.lit(side * (1 - SLACK)))
-        if side >= 2.0:
-            best = best.withColumn("done", F.lit(True))
-        best = best.checkpoint()
-        settled.append(best.filter("done").select("lat", "lon", "b.*"))
-        open_points = (open_points.join(best.filter("done").select(F.col("lat").alias("Latitude"),
-                                                                   F.col("lon").alias("Longitude")),
-                                        ["Latitude", "Longitude"], "left_anti")
-                       .checkpoint())
-        if open_points.isEmpty():
-            break
-    answers = settled[0]
-    for s in settled[1:]:
-        answers = answers.unionByName(s)
+              .select("Latitude", "Longitude", "Name", *_unit_vector(F.col("Latitude"), F.col("Longitude"))))
+    dist = geo.haversine_km(F.col("lat"), F.col("lon"), F.col("Latitude"), F.col("Longitude"))
+    best = _candidates(points).groupBy("lat", "lon").agg(F.min(F.struct(
+        dist.alias("distance_km"), F.col("Name").alias("nearest_name"),
+        F.col("Latitude").alias("nearest_latitude"), F.col("Longitude").alias("nearest_longitude"),
+    )).alias("b"))
     return locations.join(
-        answers.withColumnRenamed("lat", "Latitude").withColumnRenamed("lon", "Longitude"),
-        ["Latitude", "Longitude"],
+        best.select(F.col("lat").alias("Latitude"), F.col("lon").alias("Longitude"), "b.*"), ["Latitude", "Longitude"],
     ).select("Name", "Latitude", "Longitude", "nearest_name", "nearest_latitude", "nearest_longitude",
              "distance_km")
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph: (node, label) with label the smallest node.
 
     ``edges`` has columns ``a`` and ``b`` of one orderable type.  Each round takes, for every
@@ -144,7 +109,7 @@ def connected_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     both = both.distinct().checkpoint()
     labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed(
         "a", "node").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_edge = (both.join(labels.withColumnRenamed("node", "b"), "b")
                     .groupBy("a").agg(F.min("label").alias("l1")).withColumnRenamed("a", "node"))
         jump = labels.alias("n").join(labels.alias("m"), F.col("n.label") == F.col("m.node")).select(
@@ -156,7 +121,6 @@ def connected_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = new.select("node", "label")
         if not changed:
             return labels
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
 
 
 def location_clusters(cities: DataFrame, link_km: float = 25.0) -> DataFrame:

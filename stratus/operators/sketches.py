@@ -9,10 +9,11 @@ from stratus.functions import time as tm
 from stratus.operators.polls import keyed, polls
 
 
-def approx_distinct_cities_daily(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct city ids per UTC date (relative error about ``rsd``)."""
-    return keyed(current).groupBy(tm.utc_date("date_unix").alias("date")).agg(
-        F.approx_count_distinct("id", rsd).alias("cities"))
+def approx_distinct_cities_daily(current: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Distinct city ids per UTC date from a theta sketch: exact up to ``2**log2_entries`` ids, and above
+    that with a relative error of about ``2**(-log2_entries / 2)``."""
+    sketch = F.theta_sketch_agg("id", log2_entries)
+    return keyed(current).groupBy(tm.utc_date("date_unix").alias("date")).agg(F.theta_sketch_estimate(sketch).alias("cities"))
 
 
 def approx_temp_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -183,8 +183,6 @@ def test_nearest_city_in_a_dense_cluster(spark):
     rows = [(f"p{i}", 10.0 + (i % 20) * 4e-7, 20.0 + (i // 20) * 4e-7) for i in range(300)]
     rows += [("far1", -10.0, 40.0), ("far2", -10.5, 40.5), ("edge", 10.01, 20.01)]
     df = frame(spark, rows)
-    points = df.select(*proximity._unit_vector(F.col("Latitude"), F.col("Longitude")))
-    assert proximity._first_side(points) < proximity.FIRST_CELL
     got = {(r.Name, r.Latitude, r.Longitude): (r.distance_km, r.nearest_name, r.nearest_latitude, r.nearest_longitude)
            for r in proximity.nearest_city(df).collect()}
     want = brute_nearest(rows)
@@ -192,3 +190,10 @@ def test_nearest_city_in_a_dense_cluster(spark):
     for k, w in want.items():
         assert got[k][1:] == w[1:], (k, got[k], w)
         assert math.isclose(got[k][0], w[0], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_candidates_grow_with_the_points_of_a_dense_cluster(spark):
+    # Made-up points for the test: a fine grid, where comparing all with all would take 2000 pairs a point.
+    rows = [(f"p{i}", 10.0 + (i % 50) * 4e-7, 20.0 + (i // 50) * 4e-7) for i in range(2000)]
+    points = frame(spark, rows).select("*", *proximity._unit_vector(F.col("Latitude"), F.col("Longitude")))
+    assert proximity._candidates(points).count() < 200 * len(rows)
