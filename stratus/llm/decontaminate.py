@@ -18,7 +18,8 @@ from stratus.sources.tables import read_table
 
 WINDOW_WORDS = 10
 MAX_COVERAGE = 0.5
-CHARS_PER_AUTOMATON = 1_000_000  # bounds what is broadcast; more items mean more automata
+CHARS_PER_AUTOMATON = 1_000_000  # bounds the memory of an automaton; more items mean more automata
+BYTES_AT_ONCE = 1 << 25  # texts that stream through one automaton before the next is built
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _AS_WORDS = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() and b < 0x80 else 32 for b in range(256))
@@ -106,17 +107,6 @@ class SuffixAutomaton:
         return spans, set().union(*seen)
 
 
-def _shared(spark: SparkSession, automaton: SuffixAutomaton):
-    """Broadcast as plain lists, which workers can read without this package installed."""
-    return spark.sparkContext.broadcast(vars(automaton))
-
-
-def _restored(parts: dict) -> SuffixAutomaton:
-    automaton = object.__new__(SuffixAutomaton)
-    vars(automaton).update(parts)
-    return automaton
-
-
 def _blocks(tests: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[str, bytes]]]:
     """Ids and normal texts of the items, in blocks of bounded size."""
     tests = tests.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).filter("text is not null")
@@ -126,8 +116,46 @@ def _blocks(tests: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple
         yield [(r.id or "", normal(r.text.encode())) for r in rows]
 
 
-def _built(items: list[tuple[str, bytes]], width: int) -> SuffixAutomaton:
-    return SuffixAutomaton(((name, text.split()) for name, text in items), width)
+def _automata(docs: DataFrame, tests: DataFrame, id_col: str, width: int) -> Callable[[], Callable[[], Iterable[SuffixAutomaton]]]:
+    """To be called once in a task: a function that gives the automata of all items, one at a time.
+
+    Workers get the items' normal texts and build the automata themselves. Of several, only one is held at
+    any moment; a single one is built once and kept.
+    """
+    blocks = [docs.sparkSession.sparkContext.broadcast(items) for items in _blocks(tests, id_col, "text")]
+
+    def built(block) -> SuffixAutomaton:
+        return SuffixAutomaton(((name, text.split()) for name, text in block.value), width)
+
+    def in_task() -> Callable[[], Iterable[SuffixAutomaton]]:
+        kept = [built(blocks[0])] if len(blocks) == 1 else None
+        return lambda: kept or map(built, blocks)
+
+    return in_task
+
+
+def _together(batches: Iterable[pa.RecordBatch], at: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` joined until column ``at`` holds ``BYTES_AT_ONCE``, so that each automaton is built less often."""
+    group, held = [], 0
+    for batch in batches:
+        group.append(batch)
+        held += batch.column(at).nbytes
+        if held >= BYTES_AT_ONCE:
+            yield pa.concat_batches(group)
+            group, held = [], 0
+    if group:
+        yield pa.concat_batches(group)
+
+
+def matched(texts: dict[int, bytes], automata: Iterable[SuffixAutomaton]) -> dict[int, tuple[int, list[tuple[int, int]], set[str]]]:
+    """For each text its number of words, the spans of words that any automaton matches, and the items there."""
+    found = {k: (0, [], set()) for k in texts}
+    for automaton in automata:
+        for k, text in texts.items():
+            words = normal(text).split()
+            spans, names = automaton.matches(words)
+            found[k] = len(words), merged(found[k][1] + spans), found[k][2] | names
+    return found
 
 
 def find_passages(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_col: str = "text", test_id_col: str = "item_id",
@@ -137,29 +165,23 @@ def find_passages(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", tex
 
     A window is ``width`` consecutive words of an item, or the whole of a shorter one. Null texts have
     no words, null item ids count as an empty id, repeated items as one, and without items nothing is
-    found. Item texts are taken in blocks of bounded size, each a pass over the words.
+    found. Documents are read once for any number of items.
     """
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("spans"),
-                        F.expr("cast(array() as array<string>)").alias("items"), F.lit(0).cast("long").alias("n_words"))
-    for items in _blocks(tests, test_id_col, "text"):
-        found = found.mapInArrow(_scanner(_shared(docs.sparkSession, _built(items, width))), found.schema)
-    return found.select("id", "n_words", "spans", "items")
-
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    automata = _automata(docs, tests, test_id_col, width)
+    spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
-def _scanner(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _restored(shared.value)
-        for batch in batches:
-            sizes, spans, items = [], [], []
-            for text, spans_before, items_before in zip(batch.column(1).cast(pa.binary()), batch.column(2), batch.column(3)):
-                words = normal(text.as_buffer().to_pybytes()).split() if text.is_valid else []
-                more, names = automaton.matches(words)
-                sizes.append(len(words))
-                spans.append([{"start": a, "end": b} for a, b in merged([(s["start"], s["end"]) for s in spans_before.as_py()] + more)])
-                items.append(sorted(names.union(items_before.as_py())))
-            types = [f.type for f in batch.schema]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, types[2]), pa.array(items, types[3]), pa.array(sizes, types[4])], batch.schema.names)
-    return run
+        every = automata()
+        for batch in _together(batches, 1):
+            texts = {k: t.as_buffer().to_pybytes() for k, t in enumerate(batch.column(1).cast(pa.binary())) if t.is_valid}
+            found = matched(texts, every())
+            found = [found.get(k, (0, [], set())) for k in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array([n for n, _, _ in found], pa.int64()), pa.array([[{"start": a, "end": b} for a, b in s] for _, s, _ in found], spans),
+                pa.array([sorted(names) for _, _, names in found], pa.list_(pa.string()))], ["id", "n_words", "spans", "items"])
+
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, n_words long, spans array<struct<start:int,end:int>>, items array<string>")
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -180,14 +202,9 @@ def cut(texts: list[str | None], automata: Callable[[], Iterable[SuffixAutomaton
     texts, left = list(texts), {k: t.encode() for k, t in enumerate(texts) if t is not None}
     total, gone = {}, Counter()
     while left:
-        found = {k: [] for k in left}
-        for automaton in automata():
-            for k, data in left.items():
-                words = normal(data).split()
-                total.setdefault(k, len(words))
-                found[k] += automaton.matches(words)[0]
-        for k, spans in found.items():
-            data, spans = left.pop(k), merged(spans)
+        for k, (n_words, spans, _) in matched(left, automata()).items():
+            data = left.pop(k)
+            total.setdefault(k, n_words)
             gone[k] += sum(b - a for a, b in spans)
             if spans and gone[k] <= max_coverage * total[k]:
                 left[k] = _without(data, spans)
@@ -209,16 +226,14 @@ def remove_passages(docs: DataFrame, tests: DataFrame, text_col: str = "text", w
     """``docs`` with test passages cut out of their texts. A document with more than ``max_coverage`` of
     its words in them goes; null texts and all other columns stay as they are.
 
-    The result is the same for any number of blocks of items. Workers get the items' texts and build one
-    automaton at a time from them, for each batch of documents.
+    The result is the same for any number of automata.
     """
-    at = docs.columns.index(text_col)
-    shared = [docs.sparkSession.sparkContext.broadcast(items) for items in _blocks(tests, "item_id", "text")]
+    at, automata = docs.columns.index(text_col), _automata(docs, tests, "item_id", width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        only = _built(shared[0].value, width) if len(shared) == 1 else None
-        for batch in batches:
-            texts = cut(batch.column(at).to_pylist(), lambda: [only] if only else (_built(items.value, width) for items in shared), max_coverage)
+        every = automata()
+        for batch in _together(batches, at):
+            texts = cut(batch.column(at).to_pylist(), every, max_coverage)
             stays = pa.array([t is not None or not old.is_valid for t, old in zip(texts, batch.column(at))], pa.bool_())
             columns = [pa.array(texts, batch.schema[k].type) if k == at else c for k, c in enumerate(batch.columns)]
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(stays)

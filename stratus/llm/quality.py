@@ -1,6 +1,6 @@
 """Quality rules for documents, run as a short-circuit cascade of native column expressions.
 
-Rules are timed and counted on a bounded sample, then ordered by rejected rows per second of cost.
+Rules are timed and counted on a random sample, then ordered by rejected rows per second of cost.
 The order only decides how early a bad document is dropped; the verdict is the same in any order.
 """
 
@@ -20,8 +20,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 WINDOW_WORDS = 3
 SYMBOLS = "#*$%&|<>"
-SAMPLE_ROWS = 1000  # texts on which rules are timed and counted
-SAMPLE_CHARS = 20_000  # longer texts are left out of that sample, though not of the work itself
+SAMPLE_ROWS = 1000  # about as many texts, drawn from the whole table, are used to time and count rules
 
 
 @dataclass(frozen=True)
@@ -105,15 +104,15 @@ def all_rules(text: Column, word_list: Column) -> list[Rule]:
     return base_rules(n_words, repeated_words(word_list)) + further_rules(text, n_words, letters_in(word_list), count_of(text, SYMBOLS))
 
 
-def order_of_yield(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of the rules, those first that reject most per second on a few rows.
+def order_of_yield(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS, seed: int = 1) -> list[str]:
+    """Names of the rules, those first that reject most per second on a sample.
 
-    The sample is the first ``sample_rows`` texts of at most ``SAMPLE_CHARS`` characters, so its size is
-    bounded and only as much of the table is read as they need.
+    Every row has the same chance to be in the sample, which holds about ``sample_rows`` of them
+    whatever the size of the table.
     """
-    spark, text = docs.sparkSession, F.col("text")
-    few = docs.select(F.col(text_col).alias("text")).filter(F.length("text") <= SAMPLE_CHARS).take(sample_rows)
-    sample = stored(spark.createDataFrame(few, "text string").coalesce(1), "rule_sample")
+    text = F.col("text")
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = stored(docs.select(F.col(text_col).alias("text")).sample(share, seed).repartition(1), "rule_sample")
 
     def run(rejects: Column) -> tuple[float, int]:
         start = time.perf_counter()

@@ -69,6 +69,13 @@ def test_quality_counts_and_cascade(docs):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_cheap_rules_that_reject_much_come_first(spark):
+    """All short texts fail the word count, which costs least; the repeated-word count costs most."""
+    texts = spark.range(400).selectExpr("id as doc_id", "if(id % 2 = 0, 'too short', repeat(concat(id, ' river town '), 3000)) as text")
+    order = quality.order_of_yield(texts)
+    assert len(order) == 6 and order.index("few_words") < order.index("repeated_words")
+
+
 def test_encoding_equals_the_tokenizers_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
     library = Tokenizer.from_file(path)
@@ -105,6 +112,9 @@ def test_passages_go_whatever_the_number_of_automata(spark, monkeypatch):
         found = {r.doc_id: r.text for r in decontaminate.remove_passages(docs, tests).collect()}
         assert set(found) == {1, 2} and found[2] is None
         assert found[1].split() == [w for k in range(8) for w in own(f"gap{k}x", 40)]
+        windows = restated.windows_of({name: " ".join(words) for name, words in items.items()})
+        for r, text in zip(decontaminate.find_passages(docs, tests).orderBy("id").collect(), [" ".join(listing), " ".join(nested), None]):
+            assert (r.n_words, sum(s.end - s.start for s in r.spans), set(r["items"])) == restated.overlap(text, windows)
 
 
 def test_later_copies_of_line_runs_go(spark):
