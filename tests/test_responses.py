@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import brute
 from stratus.feeds import CURRENT, FORECAST
 from stratus.functions import json
+from stratus.operators import responses as rsp
 from stratus.plans import responses as jobs
 
 FEEDS = {"weather": (CURRENT, "current_responses", ("weather",)),
@@ -90,3 +91,21 @@ def test_only_a_single_json_object_is_one(spark):
               "{'a': 1}": False, '{"a": NaN}': False, "[1]": False, "7": False, "": False, "{": False, None: False}
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     assert {r.body: r.ok for r in rows.select("body", json.is_json_object(F.col("body")).alias("ok")).collect()} == bodies
+
+
+def test_responses_of_one_run_are_not_brought_into_one_task(spark):
+    """Made-up responses of a single run, dealt over several tasks, stay so when they get the run's status."""
+    rows = spark.range(0, 400, 1, 8).select(
+        F.col("id").alias("request_id"), F.lit(1).cast("bigint").alias("run_id"), F.lit("ok").alias("outcome"),
+        F.timestamp_seconds("id").alias("datetime_extracted"))
+    usual = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}  # as for large tables
+    before = {k: spark.conf.get(k) for k in usual}
+    try:
+        for k, v in usual.items():
+            spark.conf.set(k, v)
+        got = rsp.with_run_status(rows).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.bool_and("run_ok").alias("ok")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r.n for r in got) == 400 and all(r.ok for r in got)
+    assert max(r.n for r in got) == 50
