@@ -86,21 +86,13 @@ def stream_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{name}"
 
 
-def persisted(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Run ``handler`` on a persisted micro-batch: handlers read a batch more than once (store it,
-    find the buckets it touched), and the source should be read once."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
-    return run
-
-
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now in micro-batches, then stop; rerun to resume."""
-    q = (stream.writeStream.foreachBatch(persisted(handler)).option("checkpointLocation", checkpoint)
+    """Process everything available now, then stop; rerun to resume.
+
+    Handlers read a batch more than once, to store it and to find the buckets it touched. It is read from its files
+    each time: a copy kept by the executors would be as large as all that has arrived.
+    """
+    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators import reports, skill_sql
 from stratus.plans import ingest
+from stratus.session import checkpoint_root
 from stratus.sources.catalog import Workspace
 from stratus.sources.tables import read_stream_folder
 from stratus.streaming import jobs as J
@@ -132,3 +133,19 @@ def test_file_stream_reads_a_folder_in_arrival_order(spark, odd, scratch):
 
 def rows_of(spark, d, name):
     return spark.read.parquet(os.path.join(d, f"{name}.parquet")).count()
+
+
+BACKLOG_CASES = {
+    "forecast_error": (J.run_streaming_forecast_error, ["forecast_weather", "current_weather"]),
+}
+
+
+@pytest.mark.parametrize("case", BACKLOG_CASES)
+def test_backlog_refreshes_results_once(spark, odd, scratch, case):
+    job, streamed = BACKLOG_CASES[case]
+    tables, release = _stream_dir(spark, odd, streamed, scratch)
+    release()
+    ws = Workspace.create(spark, f"test_backlog_{case}")
+    job(spark, tables, ws)
+    batches = glob.glob(f"{checkpoint_root(spark)}/streams/{ws.database}/*/*/commits/*".removeprefix("file:"))
+    assert len(batches) == len(streamed)
