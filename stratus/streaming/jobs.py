@@ -225,22 +225,48 @@ def run_streaming_hourly_windows(spark, tables_dir, ws: Workspace | None = None)
     return job.output().select(*keys, "rows", "min_temp", "max_temp", "mean_temp")
 
 
+class SlidingMean(Job):
+    """Six-hour windows sliding by one hour of forecast temperature per forecast point.
+
+    Of each batch the sums per point and hour are stored, and a window adds up those of its six hours. So a row
+    is stored once, not once for each window that it lies in.
+    """
+
+    HOURS = 6
+    POINT = ["latitude", "longitude"]
+
+    def __init__(self, spark, ws):
+        super().__init__(spark, ws, "streaming_sliding_mean")
+        self.hours = self.store("hours", "date")
+        self.windows = self.result("windows", "date")
+
+    def _first_start(self, time: str):
+        return F.col(time) - F.expr(f"INTERVAL {self.HOURS - 1} HOURS")
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("date_unix").isNotNull())
+        rows = rows.withColumn("hour", F.date_trunc("hour", "date_unix"))
+        self.hours.write(rows.groupBy(*self.POINT, "hour").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("main_temp").alias("t_sum"), F.count("main_temp").alias("t_n"))
+            .withColumn("date", utc_date("hour")), batch_id)
+        starts = touched(rows, F.explode(F.array(F.to_date(self._first_start("hour")), utc_date("hour"))))
+        # Windows that start late on a date end on the next one.
+        hours = self.hours.read(sorted({*starts, *[d + dt.timedelta(days=1) for d in starts if d < dt.date.max]})).drop("date")
+        start = F.explode(F.sequence(self._first_start("hour"), F.col("hour"), F.expr("INTERVAL 1 HOUR")))
+        sums = (hours.withColumn("window_start", start).filter(in_buckets(utc_date("window_start"), starts))
+                .groupBy(*self.POINT, "window_start").agg(_sum("rows"), _sum("t_sum"), _sum("t_n")))
+        self.windows.replace(sums.select(*self.POINT, "window_start", "rows", (F.col("t_sum") / F.col("t_n")).alias("mean_temp"),
+                                         utc_date("window_start").alias("date")), starts)
+
+    def output(self) -> DataFrame:
+        return self.windows.read().select(*self.POINT, "window_start", "rows", "mean_temp")
+
+
 def run_streaming_sliding_mean(spark, tables_dir, ws: Workspace | None = None):
-    """Six-hour windows sliding by one hour of forecast temperature per forecast point."""
     ws = ws or Workspace.create(spark, "streaming_sliding_mean")
-    keys = ["latitude", "longitude", "window_start"]
-
-    def prepare(b):
-        b = b.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("date_unix").isNotNull())
-        return b.withColumn("window_start", F.window("date_unix", "6 hours", "1 hour")["start"])
-    job = PartialAggregate(
-        spark, ws, "streaming_sliding_mean", prepare, keys,
-        [F.count(F.lit(1)).alias("rows"), F.sum("main_temp").alias("t_sum"), F.count("main_temp").alias("t_n")],
-        ([_sum("rows"), _sum("t_sum"), _sum("t_n")],
-         [*keys, "rows", (F.col("t_sum") / F.col("t_n")).alias("mean_temp")]),
-        lambda: utc_date("window_start"))
+    job = SlidingMean(spark, ws)
     job.run(read_stream(spark, tables_dir, "forecast_weather"), job.handle, "forecast")
-    return job.output().select(*keys, "rows", "mean_temp")
+    return job.output()
 
 
 # --- responses ------------------------------------------------------------------------------------

@@ -149,3 +149,19 @@ def test_backlog_refreshes_results_once(spark, odd, scratch, case):
     job(spark, tables, ws)
     batches = glob.glob(f"{checkpoint_root(spark)}/streams/{ws.database}/*/*/commits/*".removeprefix("file:"))
     assert len(batches) == len(streamed)
+
+
+def test_sliding_windows_store_a_row_once_and_reach_over_midnight(spark):
+    """Made-up forecasts of one point, in two batches: each row is in six windows, the first of them the day before."""
+    def batch(*rows):
+        return spark.createDataFrame(rows, "latitude double, longitude double, time string, main_temp double").withColumn(
+            "date_unix", F.to_timestamp("time"))
+    job = J.SlidingMean(spark, Workspace.create(spark, "test_sliding"))
+    late = batch((1.0, 2.0, "2025-06-01 23:30:00", 30.0))
+    for batch_id, b in [(0, batch((1.0, 2.0, "2025-06-02 00:10:00", 10.0), (1.0, 2.0, "2025-06-02 00:50:00", None))), (1, late), (1, late)]:
+        job.handle(b, batch_id)
+    assert job.hours.read().count() == 2
+    got = {r.window_start.isoformat(" ", "hours"): (r.rows, r.mean_temp) for r in job.output().withColumn(
+        "window_start", F.col("window_start").cast("timestamp_ntz")).collect()}
+    both = {f"2025-06-01 {h}": (3, 20.0) for h in range(19, 24)}
+    assert got == {"2025-06-01 18": (1, 30.0), **both, "2025-06-02 00": (2, 10.0)}
