@@ -16,6 +16,7 @@ from stratus.sources.catalog import Workspace
 from stratus.sources.tables import read_stream_folder
 from stratus.streaming import jobs as J
 from stratus.streaming import streaming_sql as S
+from stratus.streaming.store import BatchStore
 
 FILES = 5  # files each streamed table is cut into
 FIRST = 2  # files present before the first stop
@@ -165,3 +166,12 @@ def test_sliding_windows_store_a_row_once_and_reach_over_midnight(spark):
         "window_start", F.col("window_start").cast("timestamp_ntz")).collect()}
     both = {f"2025-06-01 {h}": (3, 20.0) for h in range(19, 24)}
     assert got == {"2025-06-01 18": (1, 30.0), **both, "2025-06-02 00": (2, 10.0)}
+
+
+def test_a_stored_bucket_has_few_files(spark, scratch):
+    """Rows of two dates, made up and spread over 16 tasks, don't leave a file from every task for each date."""
+    rows = spark.range(0, 1600, 1, 16).select("id", F.date_add(F.lit("2025-06-01").cast("date"), (F.col("id") % 2).cast("int")).alias("date"))
+    store = BatchStore(spark, os.path.join(scratch, "store"), "date")
+    store.write(rows, 0)
+    assert store.read().count() == 1600
+    assert len(glob.glob(os.path.join(scratch, "store", "date=*", "batch_id=*", "part-*.parquet"))) == 2
