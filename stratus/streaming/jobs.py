@@ -403,11 +403,10 @@ class RainOnsets(Job):
         self.alerts = self.store("alerts", "bucket")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        t = (batch.filter(F.col("id").isNotNull() & F.col("date_unix").isNotNull())
-             .groupBy("id", "date_unix").agg(F.bool_or(is_rain("weather_main")).alias("rainy"))
-             .withColumn("bucket", id_bucket()))
-        self.times.write(t, batch_id)
-        buckets = touched(t, "bucket")
+        rows = batch.filter(F.col("id").isNotNull() & F.col("date_unix").isNotNull())
+        self.times.write(rows.groupBy("id", "date_unix").agg(F.bool_or(is_rain("weather_main")).alias("rainy"))
+                         .withColumn("bucket", id_bucket()), batch_id)
+        buckets = touched(rows, id_bucket())
         times = self.times.read(buckets).groupBy("id", "date_unix", "bucket").agg(F.bool_or("rainy").alias("rainy"))
         p = seq.with_previous(times, ["id"], ["date_unix"], ["rainy"], seq.day_bucket(F.col("date_unix")))
         new = p.filter(F.col("rainy") & ~F.coalesce(F.col("prev_rainy"), F.lit(False))).select("id", "date_unix", "bucket")
