@@ -140,6 +140,7 @@ BACKLOG_CASES = {
     "forecast_error": (J.run_streaming_forecast_error, ["forecast_weather", "current_weather"]),
     "rain_onsets": (J.run_streaming_rain_onsets, ["current_weather"]),
     "dedup_responses": (J.run_streaming_dedup_responses, ["current_responses", "forecast_responses"]),
+    "incremental_forecast_daily": (J.run_incremental_forecast_daily, ["forecast_weather"]),
 }
 
 
