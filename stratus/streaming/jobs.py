@@ -167,9 +167,9 @@ class PartialAggregate(Job):
         self.out = self.result("result", "bucket")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        p = self.prepare(batch).groupBy(*self.keys).agg(*self.partials).withColumn("bucket", self.bucket())
-        self.parts.write(p, batch_id)
-        b = touched(p, "bucket")
+        rows = self.prepare(batch)
+        self.parts.write(rows.groupBy(*self.keys).agg(*self.partials).withColumn("bucket", self.bucket()), batch_id)
+        b = touched(rows, self.bucket())
         combined = self.parts.read(b).groupBy(*self.keys).agg(*self.combine[0]).select(*self.combine[1])
         self.out.replace(combined.withColumn("bucket", self.bucket()), b)
 

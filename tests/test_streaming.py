@@ -141,6 +141,7 @@ BACKLOG_CASES = {
     "rain_onsets": (J.run_streaming_rain_onsets, ["current_weather"]),
     "dedup_responses": (J.run_streaming_dedup_responses, ["current_responses", "forecast_responses"]),
     "incremental_forecast_daily": (J.run_incremental_forecast_daily, ["forecast_weather"]),
+    "hourly_windows": (J.run_streaming_hourly_windows, ["current_weather"]),
 }
 
 
