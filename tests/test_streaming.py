@@ -142,6 +142,7 @@ BACKLOG_CASES = {
     "dedup_responses": (J.run_streaming_dedup_responses, ["current_responses", "forecast_responses"]),
     "incremental_forecast_daily": (J.run_incremental_forecast_daily, ["forecast_weather"]),
     "hourly_windows": (J.run_streaming_hourly_windows, ["current_weather"]),
+    "daily_observed": (J.run_streaming_daily_observed, ["current_weather"]),
 }
 
 
