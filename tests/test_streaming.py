@@ -143,6 +143,7 @@ BACKLOG_CASES = {
     "incremental_forecast_daily": (J.run_incremental_forecast_daily, ["forecast_weather"]),
     "hourly_windows": (J.run_streaming_hourly_windows, ["current_weather"]),
     "daily_observed": (J.run_streaming_daily_observed, ["current_weather"]),
+    "current_ingest": (J.run_incremental_current_ingest, ["current_responses"]),
 }
 
 
