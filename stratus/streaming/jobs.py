@@ -58,27 +58,35 @@ class IncrementalIngest(Job):
 
     They have partitions of their own there, so a run that grew, or a batch that is played again, replaces
     them. A run whose later response fails is withdrawn, and its responses go to quarantine.
+
+    The responses are stored by hash bucket of their run, so that a long backlog of small runs makes a few files and not
+    a folder for each run.
     """
 
     def __init__(self, spark, ws, feed: Feed):
         super().__init__(spark, ws, f"incremental_{feed.name}_ingest")
         self.feed = feed
-        self.responses = self.store("responses", "run_id")
+        self.responses = self.store("responses", "bucket")
         self.quarantine = self.result("quarantine", "run_id")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         safe = batch.withColumn("url", js.redact_url(F.col("url"))).withColumn(
             "error", js.redact_text(F.col("error")))
-        self.responses.write(safe, batch_id)
-        runs = touched(batch, "run_id")
-        t = rsp.with_run_status(rsp.classify(self.responses.read(runs), self.feed))
+        self.responses.write(safe.withColumn("bucket", id_bucket("run_id")), batch_id)
+        found = batch.select("run_id", id_bucket("run_id").alias("bucket")).distinct().collect()
+        runs = [r.run_id for r in found]
+        stored = self.responses.read(sorted({r.bucket for r in found})).drop("bucket").filter(in_buckets(F.col("run_id"), runs))
+        t = rsp.with_run_status(rsp.classify(stored, self.feed))
         t = t.withColumn("run_ok", F.coalesce(F.col("run_ok"), F.lit(False)))
         ok = t.filter("run_ok").select("doc", "datetime_extracted", "run_id")
         append_facts(self.feed.flatten(ok).select(*self.feed.fact_columns(), "run_id"), self.feed, self.ws)
         failed = t.filter("not run_ok").select(F.col("run_id").cast("string").alias("value")).distinct()
         for r in self.ws.partition_values(self.feed.fact_table, "run_id").join(failed, "value").collect():
             self.ws.clear_part(self.feed.fact_table, "run_id", int(r.value))
-        self.quarantine.replace(rsp.quarantine_rows(t, self.feed).drop("body"), runs)
+        held = set(touched(t.filter("not run_ok"), "run_id"))
+        if BatchStore(self.spark, self.quarantine.path, "run_id").exists():
+            held |= set(touched(self.quarantine.read().filter(in_buckets(F.col("run_id"), runs)), "run_id"))
+        self.quarantine.replace(rsp.quarantine_rows(t, self.feed).drop("body"), list(held))
 
     def output(self) -> DataFrame:
         return self.ws.table(self.feed.fact_table).select(*self.feed.fact_columns())

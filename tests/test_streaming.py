@@ -9,6 +9,7 @@ import pytest
 from oracle import assert_matches
 from pyspark.sql import functions as F
 
+from stratus.feeds import CURRENT
 from stratus.operators import reports, skill_sql
 from stratus.plans import ingest
 from stratus.session import checkpoint_root
@@ -181,3 +182,24 @@ def test_a_stored_bucket_has_few_files(spark, scratch):
     store.write(rows, 0)
     assert store.read().count() == 1600
     assert len(glob.glob(os.path.join(scratch, "store", "date=*", "batch_id=*", "part-*.parquet"))) == 2
+
+
+def test_many_small_runs_make_few_files_and_only_failed_ones_are_held(spark):
+    """Made-up responses of 200 runs, one each; every 50th run fails, and a later response makes run 7 fail too."""
+    def batch(runs, first, status):
+        return runs.select(
+            (F.col("id") + first).alias("request_id"), F.col("id").alias("run_id"), F.lit("Town").alias("Name"), F.lit("u").alias("url"),
+            F.to_timestamp(F.lit("2025-06-01 00:00:00")).alias("datetime_extracted"), status.cast("int").alias("status"),
+            F.lit('{"weather":[{"id":500,"main":"Rain"}],"dt":1748736000,"id":1,"name":"Town"}').alias("body"),
+            F.lit(None).cast("string").alias("error"), F.lit(1).alias("attempts"))
+    ws = Workspace.create(spark, "test_many_runs")
+    job = J.IncrementalIngest(spark, ws, CURRENT)
+    job.handle(batch(spark.range(200), 0, F.when(F.col("id") % 50 == 0, 500).otherwise(200)), 0)
+    assert job.output().count() == 196
+    assert len(glob.glob(f"{job.responses.path}/**/part-*.parquet".removeprefix("file:"), recursive=True)) <= J.ID_BUCKETS
+    assert len(glob.glob(f"{job.quarantine.path}/run_id=*".removeprefix("file:"))) == 4
+    late = batch(spark.range(7, 9), 1000, F.when(F.col("id") == 7, 500).otherwise(200))
+    for _ in range(2):
+        job.handle(late, 1)
+        assert job.output().count() == 196  # run 7 is withdrawn, run 8 has a second row
+        assert sorted(r.run_id for r in job.quarantine.read().select("run_id").collect()) == [0, 7, 7, 50, 100, 150]
