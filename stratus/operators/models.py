@@ -138,7 +138,8 @@ def forecast_correction(forecast: DataFrame, current: DataFrame,
     """Test pairs (slot time on or after the cut-off) with the forecast, the observation and the
     corrected forecast.  The model learns the forecast error from training pairs only; test
     observations are never read by the fit."""
-    pairs = _correction_frame(skill.temperature_pairs(forecast, current))
+    # The trees are fitted on samples drawn by the place of a row, so another order would give another model.
+    pairs = _correction_frame(skill.temperature_pairs(forecast, current, by_poll=False))
     pairs = pairs.withColumn("_train", _before_cutoff("date_unix")).cache()
     by_point, by_hour = point_biases(pairs.filter("_train"))
     if model_path:
