@@ -137,9 +137,10 @@ def comparison_gaps(cities: DataFrame, current: DataFrame, daily: DataFrame) ->
     days = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
     grid = location_dimension(cities).select(*place).distinct().select(*place, days.alias("date"), F.lit(False).alias("seen"))
     seen = _with_locations(sums, cities).filter(F.col("c_n") > 0).select(*place, "date", F.lit(True).alias("seen")).filter(F.col("date").between(first, last))
-    forecast = daily.filter(F.col("average_temp").isNotNull()).select("name", "date", F.lit(True).alias("told")).distinct()
-    flags = (grid.unionByName(seen).groupBy(*place, "date").agg(F.bool_or("seen").alias("has_observation"))
-             .join(forecast, ["name", "date"], "left").withColumn("has_forecast", F.coalesce("told", F.lit(False))))
+    forecast = daily.filter(F.col("average_temp").isNotNull()).select("name", "date").distinct().withColumn("told", F.lit(True))
+    # Joined before they are grouped: rows dealt out by name and date also lie right for grouping by location and date.
+    flags = grid.unionByName(seen).join(forecast, ["name", "date"], "left").groupBy(*place, "date").agg(
+        F.bool_or("seen").alias("has_observation"), F.coalesce(F.bool_or("told"), F.lit(False)).alias("has_forecast"))
     same = [*place, "has_observation", "has_forecast"]
     blank = flags.filter(~(F.col("has_observation") & F.col("has_forecast")))
     run = F.date_sub("date", F.row_number().over(Window.partitionBy(*same).orderBy("date")))  # the same within an unbroken stretch

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from oracle import assert_matches
@@ -30,6 +31,35 @@ def test_comparison_gaps_match_sql(spark, request, folder):
     assert_matches(jobs.run_comparison_gaps(spark, tables), tables, reports.COMPARISON_GAPS_SQL)
 
 
+def test_comparison_gaps_of_shared_and_missing_names(spark):
+    day = lambda d: dt.date(2025, 6, d)
+    noon = lambda d: dt.datetime(2025, 6, d, 12)
+    cities = spark.createDataFrame([("A", 1.5, 2.5), ("A", 1.5, 2.5), ("A", 3.5, 4.5), (None, 5.5, 6.5), ("C", 7.5, 8.5)], "Name string, Latitude double, Longitude double")
+    seen = [(1.5, 2.5, noon(1), 20.0), (1.5, 2.5, noon(4), 20.0), (1.5, 2.5, noon(4), 21.0), (1.5, 2.5, noon(3), None), (3.5, 4.5, noon(1), 9.0), (5.5, 6.5, noon(2), 9.0), (None, 2.5, noon(2), 9.0)]
+    current = spark.createDataFrame(seen, "latitude double, longitude double, date_unix timestamp, main_temp double")
+    told = [("1.5, 2.5", "A", day(1), "day", 20.0), ("1.5, 2.5", "A", day(1), "night", 9.0), ("1.5, 2.5", "A", day(2), "day", None), ("1.5, 2.5", "A", day(4), "day", 20.0), ("5.5, 6.5", None, day(2), "day", 9.0)]
+    daily = spark.createDataFrame(told, "city_coord string, name string, date date, part_of_day string, average_temp double")
+    gaps = reports.comparison_gaps(cities, current, daily)
+    assert {tuple(r) for r in gaps.collect()} == {
+        ("A", "1.5, 2.5", day(2), day(3), 2, False, False),
+        ("A", "3.5, 4.5", day(2), day(3), 2, False, False), ("A", "3.5, 4.5", day(4), day(4), 1, False, True),
+        (None, "5.5, 6.5", day(1), day(1), 1, False, False), (None, "5.5, 6.5", day(2), day(2), 1, True, False), (None, "5.5, 6.5", day(3), day(4), 2, False, False),
+        ("C", "7.5, 8.5", day(1), day(4), 4, False, False)}
+    assert reports.comparison_gaps(cities, current, daily.limit(0)).count() == 0
+
+
+def test_comparison_gaps_deal_out_the_dates_of_locations_once(spark, sf01):
+    cities, current, forecast = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("target_cities", "current_weather", "forecast_weather"))
+    key, daily = "spark.sql.autoBroadcastJoinThreshold", reports.forecast_daily(cities, forecast)
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as for tables of any size
+    try:
+        plan = reports.comparison_gaps(cities, current, daily)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert not re.search(r"hashpartitioning\(name#\d+, city_coord#\d+, date#", plan)
+
+
 def test_changes_lead_from_the_old_report_to_the_new(spark):
     day = dt.date(2025, 6, 3)
     old = [("1, 2", None, day, "day", 20.0, 5.0), ("1, 2", "A", day, "day", 20.0, None), ("1, 2", "A", day, "night", 9.0, 1.0), ("3, 4", "B", day, "day", None, None)]
